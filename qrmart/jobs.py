@@ -16,8 +16,37 @@ from qrmart.plans.model import FRAUD_TABLE, LINES_TABLE, MCC_TABLE, REGISTRY_TAB
 from qrmart.sources import tables as TB
 
 
+_BUILDS: dict[tuple, PaymentModel] = {}
+
+
+def _input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Path, size and modification time of each input table (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in (LINES_TABLE, REGISTRY_TABLE, MCC_TABLE):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        status = fs.getContentSummary(path)
+        sig.append((name, int(status.getLength()), int(status.getFileCount()),
+                    int(fs.getFileStatus(path).getModificationTime())))
+    return tuple(sig)
+
+
 def model(spark: SparkSession, folder: str) -> PaymentModel:
-    return PaymentModel.from_folder(spark, folder)
+    """The star schema built over `folder`, shared by the jobs of one session.
+
+    Bronze, the dimensions and silver are materialised in the checkpoint
+    folder as they are built, so later jobs over the same, unchanged inputs
+    read them instead of rebuilding; changed inputs (size or modification
+    time) give a new build.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _input_signature(spark, folder))
+    built = _BUILDS.get(key)
+    if built is None:
+        built = PaymentModel.from_folder(spark, folder)
+        _BUILDS[key] = built
+    return built
 
 
 # ---------------------------------------------------------------- dimensions and facts

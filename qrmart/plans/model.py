@@ -25,6 +25,7 @@ from qrmart.plans.dimensions import (
 )
 from qrmart.plans.fact import backfill_merchant_mcc, build_silver_fact
 from qrmart.plans.gold import build_gold_fact
+from qrmart.session import ensure_checkpoint_dir
 
 LINES_TABLE = "qr_txn_raw"
 REGISTRY_TABLE = "merchant_registry"
@@ -65,10 +66,30 @@ class PaymentModel:
             **kwargs,
         )
 
+    @cached_property
+    def spread_lines(self) -> DataFrame:
+        """The export lines, spread over the cluster when the input has too few splits.
+
+        A large input arrives as many file splits and is parsed where it is
+        read.  An input with fewer splits than the cluster has cores (one big
+        unsplittable file) is redistributed first, so that parsing every cell
+        does not run in a handful of tasks.
+        """
+        spark = self.lines.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if self.lines.rdd.getNumPartitions() < cores:
+            return self.lines.repartition(cores)
+        return self.lines
+
     @cached_property
     def bronze_lines(self) -> DataFrame:
-        """Typed accepted lines without ids (what downstream tables read)."""
-        return B.accepted_lines(self.lines)
+        """Typed accepted lines without ids (what downstream tables read).
+
+        Materialised once in the reliable checkpoint folder: every dimension
+        and the fact read it, and parsing the cells is the costliest step.
+        """
+        ensure_checkpoint_dir(self.lines.sparkSession)
+        return B.accepted_lines(self.spread_lines).checkpoint(eager=True)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -77,7 +98,7 @@ class PaymentModel:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return B.rejected_lines(self.lines)
+        return B.rejected_lines(self.spread_lines)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -102,10 +123,11 @@ class PaymentModel:
 
     @cached_property
     def silver(self) -> DataFrame:
+        """The silver fact, materialised once: merchants, categories and gold all read it."""
         return build_silver_fact(
             self.bronze_lines, self.customers, self.terminals, self.issuers, self.merchants_base, self.masters,
             self.as_of,
-        )
+        ).checkpoint(eager=True)
 
     @cached_property
     def merchants(self) -> DataFrame:
