@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qrmart.plans import behaviour, kpi, lines, quality, serving
+from qrmart.plans import behaviour, kpi, lines, publish, quality, serving
 from qrmart.plans.bronze import reject_reason_summary, rejected_lines
 from qrmart.plans.model import FRAUD_TABLE, LINES_TABLE, MCC_TABLE, REGISTRY_TABLE, PaymentModel, read_table
 from qrmart.sources import tables as TB
@@ -379,3 +379,24 @@ def fraud_label_coverage(spark, folder):
     m = model(spark, folder)
     return lines.fraud_label_coverage(read_table(spark, folder, FRAUD_TABLE), m.bronze_lines)
 
+
+
+# ---------------------------------------------------------------- publication
+
+def star_schema(spark, folder):
+    """Build and store every table of the star schema; row counts of the stored tables."""
+    m = model(spark, folder)
+    root = TB.work_folder(spark, "star")
+    paths = publish.build_star_schema(m, root)
+    inputs = {LINES_TABLE: m.lines, REGISTRY_TABLE: m.registry, MCC_TABLE: m.mcc_reference}
+    return publish.stored_counts(spark, paths, inputs)
+
+
+def dimension_copies(spark, folder):
+    """Publish the six dimensions to the gold layer; row counts of the registered copies."""
+    return publish.publish_dimension_copies(spark, model(spark, folder), TB.work_folder(spark, "gold-dims"))
+
+
+def compacted_gold(spark, folder):
+    """The gold fact rewritten as one sorted file per partition, read back."""
+    return publish.compact_gold(spark, model(spark, folder).gold, TB.work_folder(spark, "gold-compact"))
