@@ -22,19 +22,22 @@ REASONS = "reject_reasons"
 TOO_LONG = "too_long:"
 
 
-def conform_lines(raw: DataFrame) -> DataFrame:
-    """Put lines in the export layout: absent columns become NULL text, extras are dropped."""
+def conform_lines(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Put lines in the export layout: absent columns become NULL text, extras are dropped
+    (except the `keep` columns, carried along unchanged)."""
     present = set(raw.columns)
     return raw.select(
-        *[(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in S.LINE_COLUMNS]
+        *[(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in S.LINE_COLUMNS],
+        *keep,
     )
 
 
-def clean_cells(raw: DataFrame, null_tokens: Iterable[str] = ("",)) -> DataFrame:
+def clean_cells(raw: DataFrame, null_tokens: Iterable[str] = ("",), keep: Iterable[str] = ()) -> DataFrame:
     """Every cell: missing-value tokens become NULL, then one trailing `.0` goes."""
     tokens = list(null_tokens)
-    lines = conform_lines(raw)
-    return lines.select(*[strip_float_suffix(empty_to_null(c, tokens)).alias(c) for c in S.LINE_COLUMNS])
+    keep = list(keep)
+    lines = conform_lines(raw, keep)
+    return lines.select(*[strip_float_suffix(empty_to_null(c, tokens)).alias(c) for c in S.LINE_COLUMNS], *keep)
 
 
 def reject_reasons() -> Column:
