@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qrmart.plans import behaviour, kpi, lines, publish, quality, serving
+from qrmart.plans import advice, behaviour, identity, kpi, lines, models, publish, quality, serving, sketches
 from qrmart.plans.bronze import reject_reason_summary, rejected_lines
 from qrmart.plans.model import FRAUD_TABLE, LINES_TABLE, MCC_TABLE, REGISTRY_TABLE, PaymentModel, read_table
 from qrmart.sources import tables as TB
@@ -400,3 +400,33 @@ def dimension_copies(spark, folder):
 def compacted_gold(spark, folder):
     """The gold fact rewritten as one sorted file per partition, read back."""
     return publish.compact_gold(spark, model(spark, folder).gold, TB.work_folder(spark, "gold-compact"))
+
+
+# ---------------------------------------------------------------- sketches, links and models
+
+def approx_monthly_active_users(spark, folder):
+    return sketches.approx_monthly_active_users(model(spark, folder).gold)
+
+
+def approx_ticket_percentiles(spark, folder):
+    return sketches.approx_ticket_percentiles(model(spark, folder).gold)
+
+
+def approx_top_merchants(spark, folder):
+    return sketches.approx_top_merchants(model(spark, folder).gold)
+
+
+def customer_identity_links(spark, folder):
+    return identity.customer_identity_links(model(spark, folder).customers)
+
+
+def fraud_scoring(spark, folder):
+    return models.fraud_scoring(model(spark, folder), read_table(spark, folder, FRAUD_TABLE))
+
+
+def churn_prediction(spark, folder):
+    return models.churn_prediction(model(spark, folder).gold)
+
+
+def transaction_optimization(spark, folder):
+    return advice.transaction_optimization(model(spark, folder).gold)
