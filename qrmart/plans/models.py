@@ -127,8 +127,8 @@ def fraud_scoring(m: PaymentModel, reports: DataFrame, train_before: date = date
 
 # ------------------------------------------------------------------ churn
 
-CHURN_FEATURES = ["recency", "n_30", "n_90", "n_180", "n_all", "spend_90", "spend_all", "merchants_90", "tenure",
-                  "active_months"]
+CHURN_FEATURES = ["recency", "n_14", "n_30", "n_90", "n_180", "n_all", "spend_90", "spend_all", "merchants_90",
+                  "tenure", "active_months", "mean_gap", "trend", "recency_vs_gap"]
 
 
 def churn_frame(gold: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
@@ -140,6 +140,7 @@ def churn_frame(gold: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
     age = F.datediff(c, F.col("payment_date"))
     feats = past.groupBy("user_id").agg(
         F.min(age).cast("double").alias("recency"),
+        F.count_if(age <= 14).cast("double").alias("n_14"),
         F.count_if(age <= 30).cast("double").alias("n_30"),
         F.count_if(age <= horizon).cast("double").alias("n_90"),
         F.count_if(age <= 180).cast("double").alias("n_180"),
@@ -149,7 +150,10 @@ def churn_frame(gold: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
         F.count_distinct(F.when(age <= horizon, F.col("merchant_id"))).cast("double").alias("merchants_90"),
         F.max(age).cast("double").alias("tenure"),
         F.count_distinct("year", "month").cast("double").alias("active_months"),
-    ).filter(F.col("n_90") > 0)
+    ).filter(F.col("n_90") > 0).withColumns({
+        "mean_gap": F.col("tenure") / F.col("n_all"),
+        "trend": F.col("n_30") * 3.0 / F.col("n_90"),
+    }).withColumn("recency_vs_gap", F.col("recency") / (F.col("mean_gap") + 1.0))
     future = rows.filter((F.col("payment_date") >= c) & (F.col("payment_date") < F.date_add(c, horizon))).select(
         F.col("user_id").alias("_fu")
     ).distinct()
@@ -158,23 +162,28 @@ def churn_frame(gold: DataFrame, cutoff: date, horizon: int = 90) -> DataFrame:
     ).drop("_fu")
 
 
-def churn_prediction(gold: DataFrame, cutoff: date = date(2024, 7, 1), horizon: int = 90, seed: int = 5) -> DataFrame:
+def churn_prediction(gold: DataFrame, cutoff: date = date(2024, 7, 1), horizon: int = 90) -> DataFrame:
     """Probability that each user active before `cutoff` makes no payment in the next `horizon` days.
 
-    The model is fitted on the same construction one horizon earlier (whose
-    labels are known by `cutoff`) and applied at `cutoff`.
+    A logistic regression on log-scaled, standardised activity features is
+    fitted on the same construction one horizon earlier (whose labels are
+    known by `cutoff`) and applied at `cutoff`.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     earlier = cutoff - timedelta(days=horizon)
     train = churn_frame(gold, earlier, horizon)
     apply = churn_frame(gold, cutoff, horizon)
+    logs = "SELECT *, " + ", ".join(f"log1p(greatest({f}, 0)) AS log_{f}" for f in CHURN_FEATURES) + " FROM __THIS__"
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="churned", featuresCol="features", maxIter=30, maxDepth=4, seed=seed),
+        SQLTransformer(statement=logs),
+        VectorAssembler(inputCols=[f"log_{f}" for f in CHURN_FEATURES], outputCol="raw_features",
+                        handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(labelCol="churned", featuresCol="features", maxIter=100, regParam=0.01),
     ])
     fitted = pipeline.fit(train)
     return fitted.transform(apply).select(
