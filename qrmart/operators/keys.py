@@ -2,8 +2,9 @@
 
 A window `row_number()` without a partition would move every row to one task.
 Instead the rows are range-partitioned and sorted once, written to the reliable
-checkpoint folder (range bounds are sampled, so recomputing the sort could cut
-the partitions differently), numbered inside each partition, and shifted by the
+checkpoint folder together with each row's position (range bounds are sampled,
+so recomputing the sort could cut the partitions differently; the stored
+position cannot change), numbered inside each partition, and shifted by the
 running total of the earlier partitions' counts.  The offsets table has one row
 per partition, a size bounded by the partition count, so it is broadcast.
 """
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qrmart.session import ensure_checkpoint_dir
+from qrmart.sources.tables import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -30,9 +31,8 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str, start
     Rows that tie on the whole order get distinct numbers in an unspecified
     order, so give a total order when that matters.  The id column comes first.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*[_ordering(c) for c in order]).checkpoint(eager=True)
-    located = ordered.withColumn("_pos", F.monotonically_increasing_id())
+    ordered = df.orderBy(*[_ordering(c) for c in order])
+    located = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

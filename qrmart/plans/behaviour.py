@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from qrmart.operators.keys import number_rows
 from qrmart.operators.reports import count_rows
 from qrmart.plans.kpi import last_payment_date
+from qrmart.sources.tables import materialize
 
 
 def _month_index(year_col, month_col):
@@ -187,7 +188,7 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    features = rfm_features(rfm).checkpoint(eager=True)
+    features = materialize(rfm_features(rfm), "rfm-features")
     n = features.count()
     if n == 0:
         return features.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))

@@ -25,7 +25,7 @@ from qrmart.plans.dimensions import (
 )
 from qrmart.plans.fact import backfill_merchant_mcc, build_silver_fact
 from qrmart.plans.gold import build_gold_fact
-from qrmart.session import ensure_checkpoint_dir
+from qrmart.sources.tables import materialize
 
 LINES_TABLE = "qr_txn_raw"
 REGISTRY_TABLE = "merchant_registry"
@@ -88,8 +88,7 @@ class PaymentModel:
         Materialised once in the reliable checkpoint folder: every dimension
         and the fact read it, and parsing the cells is the costliest step.
         """
-        ensure_checkpoint_dir(self.lines.sparkSession)
-        return B.accepted_lines(self.spread_lines).checkpoint(eager=True)
+        return materialize(B.accepted_lines(self.spread_lines), "bronze-lines")
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -124,10 +123,10 @@ class PaymentModel:
     @cached_property
     def silver(self) -> DataFrame:
         """The silver fact, materialised once: merchants, categories and gold all read it."""
-        return build_silver_fact(
+        return materialize(build_silver_fact(
             self.bronze_lines, self.customers, self.terminals, self.issuers, self.merchants_base, self.masters,
             self.as_of,
-        ).checkpoint(eager=True)
+        ), "silver")
 
     @cached_property
     def merchants(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qrmart.plans.model import PaymentModel
+from qrmart.sources.tables import materialize
 
 FRAUD_FEATURES = [
     "log_amount", "hour", "night", "dow", "walk_in", "promo", "foreign", "prev_10m", "prev_1h", "prev_1d",
@@ -111,7 +112,8 @@ def fraud_scoring(m: PaymentModel, reports: DataFrame, train_before: date = date
     feats = fraud_features(first_lines(m))
     labelled = feats.join(fraud_labels(reports), F.col("txn_id") == F.col("_rid"), "left").withColumn(
         "label", F.when(F.col("_rid").isNull(), F.lit(0.0)).otherwise(F.col("_label").cast("double"))
-    ).checkpoint(eager=True)
+    )
+    labelled = materialize(labelled, "fraud-features")
     train = labelled.filter(F.col("label").isNotNull() & (F.col("thoi_gian_thanh_toan") < F.lit(train_before)))
     pipeline = Pipeline(stages=[
         *_indexers(),

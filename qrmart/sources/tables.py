@@ -23,6 +23,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/qrmart-{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store `df` once as Parquet in a new folder under the shared checkpoint folder; read it back.
+
+    This cuts the lineage as a reliable checkpoint does, with three gains: the
+    plan runs once (an uncached RDD checkpoint computes it a second time to save
+    it), the stored copy is columnar and compressed, and later readers prune
+    columns and push filters down into it.  The files live on shared storage,
+    so a lost executor costs nothing.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -137,6 +152,6 @@ def base_name(path_col) -> F.Column:
 
 
 __all__ = [
-    "work_folder", "write_partitioned", "read_with_schema", "write_table", "create_if_absent", "register_table",
+    "work_folder", "materialize", "write_partitioned", "read_with_schema", "write_table", "create_if_absent", "register_table",
     "promote_table", "compact_and_cluster", "count_files", "base_name",
 ]
