@@ -364,6 +364,91 @@ REPORTS: dict[str, str] = {
         FROM bronze_lines
         WHERE ty_gia > 0 AND loai_ngoai_te IS NOT NULL AND loai_ngoai_te NOT IN ('nan', 'VND')
         GROUP BY 1, 2, 3""",
+    "merchant_performance": """
+        SELECT g.merchant_id, m.mid, m.ten_merchant, g.year, g.month, count(*) AS transaction_count,
+               CAST(sum(g.final_amount) AS BIGINT) AS total_final_amount,
+               CAST(sum(g.final_amount) AS DOUBLE) / count(*) AS avg_ticket,
+               count(DISTINCT g.user_id) AS distinct_users, count(DISTINCT g.terminal_id) AS distinct_terminals
+        FROM gold g LEFT JOIN merchants m ON m.merchant_id = g.merchant_id
+        WHERE g.merchant_id IS NOT NULL
+        GROUP BY g.merchant_id, m.mid, m.ten_merchant, g.year, g.month""",
+    "monthly_issuer_share": """
+        SELECT g.year, g.month, g.issuer_id, i.issuer_name, count(*) AS transaction_count,
+               CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY g.year, g.month) AS share
+        FROM gold g LEFT JOIN issuers i ON i.issuer_id = g.issuer_id
+        GROUP BY g.year, g.month, g.issuer_id, i.issuer_name""",
+    "high_value_customers": """
+        SELECT row_number() OVER (ORDER BY u.total_spend DESC NULLS LAST, u.user_id) AS spend_rank, u.user_id,
+               c.ten_kh_thanh_toan AS user_name, c.so_dien_thoai_moi AS phone, u.transaction_count, u.total_spend
+        FROM (SELECT user_id, count(*) AS transaction_count, CAST(sum(final_amount) AS BIGINT) AS total_spend
+              FROM gold WHERE user_id IS NOT NULL GROUP BY 1) u
+        LEFT JOIN customers c ON c.user_id = u.user_id
+        ORDER BY spend_rank LIMIT 100""",
+    "peak_terminal_load": """
+        SELECT terminal_id, hour_start AS peak_hour_start, n AS peak_count, total_transactions, active_hours
+        FROM (
+          SELECT terminal_id, hour_start, n, sum(n) OVER (PARTITION BY terminal_id) AS total_transactions,
+                 count(*) OVER (PARTITION BY terminal_id) AS active_hours,
+                 row_number() OVER (PARTITION BY terminal_id ORDER BY n DESC, hour_start) AS rk
+          FROM (SELECT terminal_id, date_trunc('hour', payment_time) AS hour_start, count(*) AS n
+                FROM gold WHERE terminal_id IS NOT NULL GROUP BY 1, 2)
+        ) WHERE rk = 1""",
+    "new_customers_per_month": """
+        SELECT a.year, a.month, a.active_users, coalesce(n.new_users, 0) AS new_users
+        FROM (SELECT year, month, count(DISTINCT user_id) AS active_users
+              FROM gold WHERE user_id IS NOT NULL GROUP BY 1, 2) a
+        LEFT JOIN (SELECT first_year, first_month, count(*) AS new_users
+                   FROM (SELECT user_id, CAST(year(min(payment_time)) AS INTEGER) AS first_year,
+                                strftime(min(payment_time), '%m') AS first_month
+                         FROM gold WHERE user_id IS NOT NULL GROUP BY 1)
+                   GROUP BY 1, 2) n
+        ON n.first_year = a.year AND n.first_month = a.month""",
+    "customer_retention_cohorts": """
+        SELECT cohort_year, cohort_month, months_since, cohort_size, count(*) AS retained_users,
+               CAST(count(*) AS DOUBLE) / cohort_size AS retention
+        FROM (
+          SELECT f.cohort_year, f.cohort_month, f.cohort_size,
+                 CAST(a.year * 12 + CAST(a.month AS INTEGER)
+                      - (f.cohort_year * 12 + CAST(f.cohort_month AS INTEGER)) AS INTEGER) AS months_since
+          FROM (SELECT user_id, cohort_year, cohort_month,
+                       count(*) OVER (PARTITION BY cohort_year, cohort_month) AS cohort_size
+                FROM (SELECT user_id, CAST(year(min(payment_time)) AS INTEGER) AS cohort_year,
+                             strftime(min(payment_time), '%m') AS cohort_month
+                      FROM gold WHERE user_id IS NOT NULL GROUP BY 1)) f
+          JOIN (SELECT DISTINCT user_id, year, month FROM gold WHERE user_id IS NOT NULL) a
+          ON a.user_id = f.user_id
+        ) GROUP BY 1, 2, 3, 4""",
+    "merchant_mcc_conflicts": """
+        SELECT merchant_id, count(DISTINCT mcc_noi_dia) AS code_count,
+               list_sort(list_distinct(list(mcc_noi_dia))) AS codes, min(mcc_noi_dia) AS chosen_code
+        FROM silver WHERE merchant_id IS NOT NULL AND mcc_noi_dia IS NOT NULL
+        GROUP BY 1 HAVING count(DISTINCT mcc_noi_dia) > 1""",
+    "issuer_monthly_pivot": """
+        SELECT g.issuer_id, i.issuer_name,
+               count(*) FILTER (WHERE g.month = '01') AS m01,
+               count(*) FILTER (WHERE g.month = '02') AS m02,
+               count(*) FILTER (WHERE g.month = '03') AS m03,
+               count(*) FILTER (WHERE g.month = '04') AS m04,
+               count(*) FILTER (WHERE g.month = '05') AS m05,
+               count(*) FILTER (WHERE g.month = '06') AS m06,
+               count(*) FILTER (WHERE g.month = '07') AS m07,
+               count(*) FILTER (WHERE g.month = '08') AS m08,
+               count(*) FILTER (WHERE g.month = '09') AS m09,
+               count(*) FILTER (WHERE g.month = '10') AS m10,
+               count(*) FILTER (WHERE g.month = '11') AS m11,
+               count(*) FILTER (WHERE g.month = '12') AS m12,
+               count(*) AS total
+        FROM gold g LEFT JOIN issuers i ON i.issuer_id = g.issuer_id
+        WHERE g.year = 2024 AND g.issuer_id IS NOT NULL
+        GROUP BY g.issuer_id, i.issuer_name""",
+    "customers_across_issuers": f"""
+        SELECT phone, count(DISTINCT don_vi_tt) AS issuer_count,
+               list_sort(list_distinct(list(don_vi_tt))) AS issuers, count(*) AS user_count
+        FROM (SELECT {_migrate("local_phone")} AS phone, don_vi_tt
+              FROM (SELECT CASE WHEN starts_with(so_dien_thoai, '+84') THEN '0' || substr(so_dien_thoai, 4)
+                                ELSE so_dien_thoai END AS local_phone, don_vi_tt FROM customers))
+        WHERE phone IS NOT NULL
+        GROUP BY 1 HAVING count(DISTINCT don_vi_tt) > 1""",
 }
 
 

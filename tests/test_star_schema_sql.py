@@ -67,6 +67,15 @@ def jobs(m):
         "hourly_activity_profile": lambda: kpi.hourly_activity_profile(m.gold),
         "duplicate_transactions_counts": lambda: lines.duplicate_transactions(m.bronze_lines).drop("identical"),
         "foreign_currency_summary": lambda: lines.foreign_currency_summary(m.bronze_lines),
+        "merchant_performance": lambda: kpi.merchant_performance(m.gold, m.merchants),
+        "monthly_issuer_share": lambda: kpi.monthly_issuer_share(m.gold, m.issuers),
+        "high_value_customers": lambda: kpi.high_value_customers(kpi.user_performance(m.gold), m.customers),
+        "peak_terminal_load": lambda: kpi.peak_terminal_load(m.gold),
+        "new_customers_per_month": lambda: behaviour.new_customers_per_month(m.gold),
+        "customer_retention_cohorts": lambda: behaviour.customer_retention_cohorts(m.gold),
+        "merchant_mcc_conflicts": lambda: lines.merchant_mcc_conflicts(m.silver),
+        "issuer_monthly_pivot": lambda: kpi.issuer_monthly_pivot(m.gold, m.issuers),
+        "customers_across_issuers": lambda: lines.customers_across_issuers(m.customers),
     }
 
 
