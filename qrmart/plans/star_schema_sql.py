@@ -52,6 +52,8 @@ def _migrate(c: str) -> str:
     return f"CASE left({c}, 4) {arms} ELSE {c} END"
 
 
+# Every line column but the ordinal and the file: what repeated lines of one transaction must agree on.
+_COMPARED = ", ".join(c for c in S.LINE_COLUMNS if c not in ("stt", S.SOURCE_FILE))
 _FITS = " AND ".join(f"(length({c}) <= {n} OR {c} IS NULL)" for c, n in S.TEXT_LENGTH.items())
 _ORDER_REST = ", ".join(f"{c} NULLS FIRST" for c in S.LINE_COLUMNS if c not in ("stt", S.SOURCE_FILE))
 _SILVER_TEXT = ", ".join(
@@ -449,6 +451,42 @@ REPORTS: dict[str, str] = {
                                 ELSE so_dien_thoai END AS local_phone, don_vi_tt FROM customers))
         WHERE phone IS NOT NULL
         GROUP BY 1 HAVING count(DISTINCT don_vi_tt) > 1""",
+    "dormant_merchants": """
+        SELECT merchant_id, max(payment_date) AS last_payment_date,
+               CAST((SELECT max(payment_date) FROM gold) - max(payment_date) AS INTEGER) AS days_inactive,
+               count(*) AS lifetime_transactions
+        FROM gold WHERE merchant_id IS NOT NULL GROUP BY 1
+        HAVING (SELECT max(payment_date) FROM gold) - max(payment_date) > 90""",
+    "amount_anomalies": """
+        SELECT id, 'final_above_original' AS rule, ma_gd, source_file FROM bronze
+        WHERE so_tien_sau_km > so_tien_truoc_km
+        UNION ALL SELECT id, 'non_positive_amount', ma_gd, source_file FROM bronze WHERE so_tien_truoc_km <= 0
+        UNION ALL SELECT id, 'foreign_without_rate', ma_gd, source_file FROM bronze
+        WHERE so_tien_truoc_km_ngoai_te > 0 AND ty_gia = 0
+        UNION ALL SELECT id, 'negative_tip', ma_gd, source_file FROM bronze WHERE so_tien_tip < 0""",
+    "fraud_label_coverage": """
+        SELECT r.report_type, count(*) AS reports, count(DISTINCT r.ma_gd) AS reported_transactions,
+               count(DISTINCT CASE WHEN b.ma_gd IS NOT NULL THEN r.ma_gd END) AS matched_transactions,
+               count(*) FILTER (WHERE r.is_fraud) AS confirmed_fraud,
+               count(*) FILTER (WHERE NOT r.is_fraud) AS cleared,
+               count(*) FILTER (WHERE r.is_fraud IS NULL) AS open_reports
+        FROM fraud_reports r LEFT JOIN (SELECT DISTINCT ma_gd FROM bronze_lines) b ON b.ma_gd = r.ma_gd
+        GROUP BY 1""",
+    "late_arrivals": """
+        SELECT export_date, count(*) AS lines, count(*) FILTER (WHERE paid < export_date) AS late_lines,
+               CAST(max(CASE WHEN paid < export_date THEN export_date - paid END) AS INTEGER) AS max_lag_days
+        FROM (SELECT CASE WHEN found = '' THEN NULL
+                          WHEN contains(found, '-') THEN CAST(try_strptime(found, '%d-%m-%Y') AS DATE)
+                          ELSE CAST(try_strptime(found, '%Y%m%d') AS DATE) END AS export_date,
+                     CAST(thoi_gian_thanh_toan AS DATE) AS paid
+              FROM (SELECT regexp_extract(source_file, '([0-9]{8}|[0-9]{2}-[0-9]{2}-[0-9]{4})', 1) AS found,
+                           thoi_gian_thanh_toan FROM bronze_lines))
+        WHERE export_date IS NOT NULL GROUP BY 1""",
+    "duplicate_transactions": f"""
+        SELECT ma_gd, count(*) AS line_count, count(DISTINCT source_file) AS file_count,
+               min(source_file) AS first_source_file, max(source_file) AS last_source_file,
+               count(DISTINCT ({_COMPARED},)) = 1 AS identical
+        FROM bronze_lines GROUP BY ma_gd HAVING count(*) > 1""",
 }
 
 

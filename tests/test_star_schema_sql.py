@@ -6,7 +6,7 @@ import pytest
 
 from qrmart.plans import behaviour, kpi, lines, quality
 from qrmart.plans.bronze import reject_reason_summary
-from qrmart.plans.model import PaymentModel
+from qrmart.plans.model import FRAUD_TABLE, PaymentModel, read_table
 from qrmart.plans.star_schema_sql import statement
 
 from .compare import assert_same
@@ -17,10 +17,10 @@ AUDIT = ("created_date", "updated_date", "ingestion_date")
 
 @pytest.fixture(scope="module")
 def built(spark, medium_dir):
-    return PaymentModel.from_folder(spark, medium_dir), duck(medium_dir)
+    return PaymentModel.from_folder(spark, medium_dir), duck(medium_dir), medium_dir
 
 
-def jobs(m):
+def jobs(m, folder=None):
     return {
         "bronze": lambda: m.bronze,
         "customers": lambda: m.customers,
@@ -76,6 +76,12 @@ def jobs(m):
         "merchant_mcc_conflicts": lambda: lines.merchant_mcc_conflicts(m.silver),
         "issuer_monthly_pivot": lambda: kpi.issuer_monthly_pivot(m.gold, m.issuers),
         "customers_across_issuers": lambda: lines.customers_across_issuers(m.customers),
+        "dormant_merchants": lambda: kpi.dormant_merchants(m.gold),
+        "amount_anomalies": lambda: lines.amount_anomalies(m.bronze),
+        "fraud_label_coverage": lambda: lines.fraud_label_coverage(
+            read_table(m.lines.sparkSession, folder, FRAUD_TABLE), m.bronze_lines),
+        "late_arrivals": lambda: lines.late_arrivals(m.bronze_lines),
+        "duplicate_transactions": lambda: lines.duplicate_transactions(m.bronze_lines),
     }
 
 
@@ -84,11 +90,11 @@ NAMES = list(jobs(None).keys())
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(built, name):
-    m, con = built
-    df = jobs(m)[name]()
+    m, con, folder = built
+    df = jobs(m, folder)[name]()
     assert_same(df, con, statement(name), ignore=AUDIT)
 
 
 def test_behaviour_runs(built):
-    m, _ = built
+    m, _, _ = built
     assert behaviour.new_customers_per_month(m.gold).count() > 0
