@@ -93,6 +93,40 @@ def rejected_lines(raw: DataFrame, null_tokens: Iterable[str] = ("",)) -> DataFr
     return clean_cells(raw, null_tokens).filter(~fits_landing()).withColumn(REASONS, reject_reasons())
 
 
+FITS = "_fits"
+
+
+def _text_copy(c: str) -> str:
+    return f"_text_{c}"
+
+
+def checked_typed_lines(raw: DataFrame, null_tokens: Iterable[str] = ("",)) -> DataFrame:
+    """Both outcomes of the landing check from one pass over the export lines.
+
+    Every line carries its typed columns, the cleaned text of the columns that
+    typing changes (numbers and times), its reject reasons and a `_fits` flag.
+    Stored once, it yields bronze (`accepted_from_checked`) and the dead letter
+    (`rejected_from_checked`) without reading and cleaning the input twice; the
+    flag is a plain column, so each side's filter reaches the Parquet scan.
+    """
+    checked = checked_lines(raw, null_tokens)
+    texts = [F.col(c).alias(_text_copy(c)) for c in S.LINE_COLUMNS if S.KIND[c] != S.TEXT]
+    return checked.select(
+        *[_typed(c) for c in S.LINE_COLUMNS], *texts, REASONS, (F.size(REASONS) == 0).alias(FITS)
+    )
+
+
+def accepted_from_checked(checked: DataFrame) -> DataFrame:
+    """Typed bronze rows (as `accepted_lines`) from `checked_typed_lines`."""
+    return checked.filter(F.col(FITS)).select(*S.LINE_COLUMNS)
+
+
+def rejected_from_checked(checked: DataFrame) -> DataFrame:
+    """Cleaned text of rejected lines with reasons (as `rejected_lines`) from `checked_typed_lines`."""
+    cols = [F.col(_text_copy(c)).alias(c) if S.KIND[c] != S.TEXT else F.col(c) for c in S.LINE_COLUMNS]
+    return checked.filter(~F.col(FITS)).select(*cols, REASONS)
+
+
 def bronze_order() -> list[Column]:
     """Bronze id order: file, ordinal, then every other column, NULLs first."""
     rest = [c for c in S.LINE_COLUMNS if c not in (S.SOURCE_FILE, "stt")]

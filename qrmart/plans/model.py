@@ -82,13 +82,19 @@ class PaymentModel:
         return self.lines
 
     @cached_property
-    def bronze_lines(self) -> DataFrame:
-        """Typed accepted lines without ids (what downstream tables read).
+    def checked_lines(self) -> DataFrame:
+        """Every export line typed and checked against the landing layout, stored once.
 
-        Materialised once in the reliable checkpoint folder: every dimension
-        and the fact read it, and parsing the cells is the costliest step.
+        Materialised in the reliable checkpoint folder: bronze and the
+        rejected lines both come from it, every dimension and the fact read
+        bronze, and parsing the cells is the costliest step.
         """
-        return materialize(B.accepted_lines(self.spread_lines), "bronze-lines")
+        return materialize(B.checked_typed_lines(self.spread_lines), "checked-lines")
+
+    @cached_property
+    def bronze_lines(self) -> DataFrame:
+        """Typed accepted lines without ids (what downstream tables read)."""
+        return B.accepted_from_checked(self.checked_lines)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -97,7 +103,7 @@ class PaymentModel:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return B.rejected_lines(self.spread_lines)
+        return B.rejected_from_checked(self.checked_lines)
 
     @cached_property
     def customers(self) -> DataFrame:
