@@ -33,11 +33,80 @@ def _epoch(ts: Column) -> Column:
     return F.unix_timestamp(ts.cast("timestamp"))
 
 
+DAY_SECONDS = 86400
+HISTORY_COUNTS = ["prev_10m", "prev_1h", "prev_1d", "prev_all"]
+
+
+def payer_history(rows: DataFrame) -> DataFrame:
+    """Every row of `rows` with its payer's history strictly before it.
+
+    `rows` has a payer `_payer`, an epoch second `_s` and an `amount`.  Added:
+    prev_10m / prev_1h / prev_1d / prev_all count the payer's rows in the 600,
+    3600 and 86400 seconds before `_s` and at any earlier time; `_last` is the
+    latest earlier `_s` and `_avg_amount` the mean earlier amount.  Only rows
+    with a time have a history or count in one.
+
+    No window is partitioned by the payer alone, so one phone holding a third
+    of all payments is still spread over many tasks: windows run per payer and
+    day, where each day also sees a copy of the day before (for the trailing
+    day), and the all-time figures add running totals over per-day
+    pre-aggregates (one row per payer and day) to the within-day prefix.
+    """
+    extra = [c for c in rows.columns if c not in ("_payer", "_s", "amount")]
+    timed = rows.filter(F.col("_s").isNotNull()).withColumn("_d", F.floor(F.col("_s") / DAY_SECONDS))
+    own = timed.withColumn("_own", F.lit(True))
+    context = timed.select(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in extra],
+        "_payer", "_s", (F.col("_d") + 1).alias("_d"), F.lit(None).cast("double").alias("amount"),
+        F.lit(False).alias("_own"),
+    )
+    w = Window.partitionBy("_payer", "_d").orderBy("_s")
+    earlier_today = w.rangeBetween(Window.unboundedPreceding, -1)
+    own_s = F.when(F.col("_own"), F.col("_s"))
+    recent = own.unionByName(context).select(
+        "*",
+        F.count(F.lit(1)).over(w.rangeBetween(-600, -1)).alias("prev_10m"),
+        F.count(F.lit(1)).over(w.rangeBetween(-3600, -1)).alias("prev_1h"),
+        F.count(F.lit(1)).over(w.rangeBetween(-DAY_SECONDS, -1)).alias("prev_1d"),
+        F.count(own_s).over(earlier_today).alias("_n_today"),
+        F.max(own_s).over(earlier_today).alias("_last_today"),
+        F.sum("amount").over(earlier_today).alias("_amt_today"),
+        F.count("amount").over(earlier_today).alias("_amt_n_today"),
+    ).filter(F.col("_own"))
+
+    before_day = Window.partitionBy("_p").orderBy("_pd").rowsBetween(Window.unboundedPreceding, -1)
+    days = timed.groupBy(F.col("_payer").alias("_p"), F.col("_d").alias("_pd")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_s").alias("_l"), F.sum("amount").alias("_a"),
+        F.count("amount").alias("_an"),
+    )
+    earlier_days = days.select(
+        "_p", "_pd",
+        F.coalesce(F.sum("_n").over(before_day), F.lit(0)).alias("_n_before"),
+        F.max("_l").over(before_day).alias("_l_before"),
+        F.sum("_a").over(before_day).alias("_a_before"),
+        F.coalesce(F.sum("_an").over(before_day), F.lit(0)).alias("_an_before"),
+    )
+    joined = recent.join(earlier_days, F.col("_payer").eqNullSafe(F.col("_p")) & (F.col("_d") == F.col("_pd")))
+    amount_n = F.col("_amt_n_today") + F.col("_an_before")
+    amount_sum = F.coalesce(F.col("_amt_today"), F.lit(0.0)) + F.coalesce(F.col("_a_before"), F.lit(0.0))
+    with_history = joined.select(
+        *extra, "_payer", "_s", "amount", "prev_10m", "prev_1h", "prev_1d",
+        (F.col("_n_today") + F.col("_n_before")).alias("prev_all"),
+        F.greatest("_last_today", "_l_before").alias("_last"),
+        F.when(amount_n > 0, amount_sum / amount_n).alias("_avg_amount"),
+    )
+    untimed = rows.filter(F.col("_s").isNull()).select(
+        "*", *[F.lit(0).cast("bigint").alias(c) for c in HISTORY_COUNTS],
+        F.lit(None).cast("bigint").alias("_last"), F.lit(None).cast("double").alias("_avg_amount"),
+    )
+    return with_history.unionByName(untimed)
+
+
 def fraud_features(lines: DataFrame) -> DataFrame:
-    """Per transaction: amount, time of day, payer history strictly before the payment.
+    """Per transaction (one line per txn_id): amount, time of day, payer history strictly before the payment.
 
-    Payer windows are partitioned by phone; a payment without a phone is its
-    own partition, so walk-in payments do not pile into one task.
+    The payer is the phone; a payment without a phone is its own payer, so
+    walk-in payments share no history.
     """
     t = F.col("thoi_gian_thanh_toan")
     phone = F.nullif(F.col("so_dien_thoai"), F.lit("nan"))
@@ -53,20 +122,7 @@ def fraud_features(lines: DataFrame) -> DataFrame:
         F.coalesce("hinh_thuc_the", F.lit("?")).alias("_card"),
         F.coalesce("loai_the_tai_khoan", F.lit("?")).alias("_account"),
     )
-
-    def before(seconds: int | None) -> Window:
-        w = Window.partitionBy("_payer").orderBy("_s")
-        return w.rangeBetween(-seconds, -1) if seconds else w.rangeBetween(Window.unboundedPreceding, -1)
-
-    out = base.select(
-        "*",
-        F.count(F.lit(1)).over(before(600)).cast("double").alias("prev_10m"),
-        F.count(F.lit(1)).over(before(3600)).cast("double").alias("prev_1h"),
-        F.count(F.lit(1)).over(before(86400)).cast("double").alias("prev_1d"),
-        F.count(F.lit(1)).over(before(None)).cast("double").alias("prev_all"),
-        F.max("_s").over(before(None)).alias("_last"),
-        F.avg("amount").over(before(None)).alias("_avg_amount"),
-    )
+    out = payer_history(base).withColumns({c: F.col(c).cast("double") for c in HISTORY_COUNTS})
     return out.select(
         "txn_id", "thoi_gian_thanh_toan", "amount", "promo", "foreign", "walk_in", "prev_10m", "prev_1h", "prev_1d",
         "prev_all",
