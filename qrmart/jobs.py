@@ -388,7 +388,7 @@ def star_schema(spark, folder):
     m = model(spark, folder)
     root = TB.work_folder(spark, "star")
     paths = publish.build_star_schema(m, root)
-    inputs = {LINES_TABLE: m.lines, REGISTRY_TABLE: m.registry, MCC_TABLE: m.mcc_reference}
+    inputs = {LINES_TABLE: m.lines, REGISTRY_TABLE: m.registry, MCC_TABLE: m.mcc_reference, "rejects": m.rejects}
     return publish.stored_counts(spark, paths, inputs)
 
 
