@@ -46,16 +46,18 @@ def export_line_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     )
 
 
-def _first_rows(key_cols: Sequence[str], order_cols: Sequence[str]):
+def _first_rows(order_cols: Sequence[str]):
     def first(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if any(k is None for k in key):
-            yield pdf  # lines without a key pass through, each occurrence
-            return
         if state.exists:
             return
-        state.update((True,))
-        yield pdf.sort_values(list(order_cols), kind="stable").head(1)
+        best = None
+        for pdf in pdfs:
+            head = pdf.sort_values(list(order_cols), kind="stable").head(1)
+            best = head if best is None else pd.concat([best, head], ignore_index=True).sort_values(
+                list(order_cols), kind="stable").head(1)
+        if best is not None:
+            state.update((True,))
+            yield best
 
     return first
 
@@ -64,17 +66,24 @@ def first_occurrence(lines: DataFrame, key_cols: Sequence[str], order_cols: Sequ
     """The first line of each key in stream order; keys seen before emit nothing.
 
     Seen keys are kept in the query's checkpointed state store (use the
-    RocksDB provider for large key counts).  A line with a NULL key part
-    passes through unchanged.
+    RocksDB provider for large key counts).  A key's lines reach the state
+    function in Arrow batches and only the earliest line so far is kept, so a
+    key repeated on a third of the lines needs no more memory than one batch.
+    Lines with a NULL key part need no state: they bypass the stateful step
+    and pass through unchanged, each occurrence.
     """
     ship_package(lines.sparkSession)
-    return lines.groupBy(*key_cols).applyInPandasWithState(
-        _first_rows(list(key_cols), list(order_cols)),
+    has_key = F.lit(True)
+    for c in key_cols:
+        has_key = has_key & F.col(c).isNotNull()
+    firsts = lines.filter(has_key).groupBy(*key_cols).applyInPandasWithState(
+        _first_rows(list(order_cols)),
         outputStructType=lines.schema,
         stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return firsts.unionByName(lines.filter(~has_key))
 
 
 def _batch_folder(path: str, batch_id: int) -> str:
