@@ -63,9 +63,10 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt:
     """Read a (partitioned) table back with its declared schema.
 
     An explicit schema keeps a partition value such as month `01` as text;
-    inference would turn it into the integer 1.
+    inference would turn it into the integer 1.  Columns come back in the
+    schema's order (a reader would put partition columns last).
     """
-    return spark.read.format(fmt).schema(schema).load(path)
+    return spark.read.format(fmt).schema(schema).load(path).select(*[f"`{n}`" for n in schema.fieldNames()])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
@@ -115,20 +116,37 @@ def promote_table(spark: SparkSession, df: DataFrame, path: str, database: str,
 
 
 def compact_and_cluster(df: DataFrame, path: str, sort_cols: Sequence[str] = ("user_id", "merchant_id"),
-                        partition_cols: Sequence[str] = ("year", "month"), files_per_partition: int = 1) -> None:
+                        partition_cols: Sequence[str] = ("year", "month"), rows_per_file: int = 4_000_000,
+                        max_files_per_partition: int | None = None) -> None:
     """Rewrite a partitioned table as few files per partition, each sorted on lookup columns.
 
-    Rows are hash-distributed on the partition columns plus a bucket in
-    0..files_per_partition-1, so each (partition, bucket) lands in one task and
-    one file; within the file rows are sorted on `sort_cols`, which lets
-    parquet min/max statistics skip row groups on lookups.
+    Each partition gets ceil(rows / rows_per_file) files (at least one, at
+    most `max_files_per_partition` when given), so a month holding a third
+    of all rows is written by many tasks instead of one.  Rows are
+    hash-distributed on the partition columns plus a file number, so each
+    (partition, file) lands whole in one task; a task writes one file per
+    partition it holds, so a partition never has more files than its file
+    numbers.  Each task sorts its rows on `sort_cols` within the partition,
+    so every file is sorted, which lets Parquet min/max statistics skip row
+    groups on lookups.  The per-partition row counts are one row per
+    partition.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in sort_cols]), F.lit(files_per_partition))
+    sizes = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
+    if max_files_per_partition:
+        files = F.least(files, F.lit(max_files_per_partition))
+    sizes = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], files.cast("long").alias("_files"))
+    on = None
+    for c in partition_cols:
+        cond = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        on = cond if on is None else on & cond
+    sized = df.join(sizes, on, "left").drop(*[f"_p_{c}" for c in partition_cols])
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in sort_cols]), F.coalesce(F.col("_files"), F.lit(1)))
     shaped = (
-        df.withColumn("_file", bucket)
+        sized.withColumn("_file", bucket)
         .repartition(*[F.col(c) for c in partition_cols], F.col("_file"))
-        .sortWithinPartitions(*partition_cols, "_file", *sort_cols)
-        .drop("_file")
+        .sortWithinPartitions(*partition_cols, *sort_cols)
+        .drop("_file", "_files")
     )
     shaped.write.mode("errorifexists").format("parquet").partitionBy(*partition_cols).save(path)
 
