@@ -30,8 +30,14 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str, start
 
     Rows that tie on the whole order get distinct numbers in an unspecified
     order, so give a total order when that matters.  The id column comes first.
+
+    The sort ends on each row's input position, so rows that tie on the
+    whole order (copies of one line, even a third of all rows) are spread
+    over many range partitions instead of landing in one task.
     """
-    ordered = df.orderBy(*[_ordering(c) for c in order])
+    ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(
+        *[_ordering(c) for c in order], F.col("_tie")
+    )
     located = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

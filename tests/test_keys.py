@@ -49,3 +49,27 @@ def test_offsets_use_partition_counts(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(4)
     rows = number_rows(df, ["v"], "id").collect()
     assert all(r["id"] == r["v"] + 1 for r in rows)
+
+
+def test_copies_are_spread_over_sorted_partitions(spark):
+    """A third of the rows are copies of one line (made up for the test)."""
+    import glob
+    import os
+
+    rows = [("hot", 1)] * 3000 + [(f"k{i:05d}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(6)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(df, ["k", "v"], "id").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sorted(r["id"] for r in out) == list(range(1, len(rows) + 1))
+    by_id = [(r["k"], r["v"]) for r in sorted(out, key=lambda r: r["id"])]
+    assert by_id == sorted(rows)
+
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    stored = max(glob.glob(os.path.join(root, "qrmart-numbered-*")), key=os.path.getmtime)
+    per_file = spark.read.parquet(stored).filter(F.col("k") == "hot").groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) >= 2
+    assert max(r["count"] for r in per_file) < 3000
