@@ -37,7 +37,7 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str, start
     """
     ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(
         *[_ordering(c) for c in order], F.col("_tie")
-    )
+    ).drop("_tie")
     located = materialize(ordered.withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = located.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
