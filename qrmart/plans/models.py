@@ -46,11 +46,12 @@ def payer_history(rows: DataFrame) -> DataFrame:
     latest earlier `_s` and `_avg_amount` the mean earlier amount.  Only rows
     with a time have a history or count in one.
 
-    No window is partitioned by the payer alone, so one phone holding a third
-    of all payments is still spread over many tasks: windows run per payer and
-    day, where each day also sees a copy of the day before (for the trailing
-    day), and the all-time figures add running totals over per-day
-    pre-aggregates (one row per payer and day) to the within-day prefix.
+    No window over payments is partitioned by the payer alone, so one phone
+    holding a third of all payments is still spread over many tasks: those
+    windows run per payer and day, where each day also sees a copy of the day
+    before (for the trailing day).  The all-time figures add to the within-day
+    prefix running totals from a per-payer window over per-day pre-aggregates,
+    which hold at most one row per payer and day.
     """
     extra = [c for c in rows.columns if c not in ("_payer", "_s", "amount")]
     timed = rows.filter(F.col("_s").isNotNull()).withColumn("_d", F.floor(F.col("_s") / DAY_SECONDS))
