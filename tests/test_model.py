@@ -135,3 +135,20 @@ def test_gold_drops_clock_faults(spark):
     m = model(spark, [{"thoi_gian_thanh_toan": "01/01/2006 00:00:00"}, {"thoi_gian_thanh_toan": None}, {}])
     gold = m.gold.collect()
     assert len(gold) == 1 and gold[0]["payment_date"].year == 2024 and gold[0]["promotion_amount"] == 0
+
+
+def test_build_keeps_every_line_when_copies_and_one_phone_dominate(spark):
+    copy = {"stt": "1", "ma_gd": "100000000001", "so_dien_thoai": "0901", "don_vi_tt": "B1", "so_tai_khoan": "A1"}
+    rows = [dict(copy) for _ in range(300)]
+    for i in range(600):
+        rows.append({"stt": str(i + 2), "ma_gd": f"{200000000000 + i}",
+                     "so_dien_thoai": "0902" if i % 2 else f"09{i:06d}", "don_vi_tt": "B1", "so_tai_khoan": "A2"})
+    m = model(spark, rows)
+    bronze = m.bronze.select("id", "stt", "ma_gd").collect()
+    assert sorted(r["id"] for r in bronze) == list(range(1, 901))
+    assert {r["id"] for r in bronze if r["stt"] == 1} == set(range(1, 301))
+    silver = m.silver
+    assert silver.count() == 900
+    assert silver.filter(F.col("user_id").isNull()).count() == 0
+    assert silver.filter(F.col("ma_gd") == 100000000001).select("user_id").distinct().count() == 1
+    assert silver.filter(F.col("so_dien_thoai") == "0902").select("user_id").distinct().count() == 1
