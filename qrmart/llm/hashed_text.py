@@ -47,7 +47,18 @@ def style_features(data: np.ndarray, marks: np.ndarray, size: int) -> list[tuple
     return [(owners(marks, starts), words), (owners(marks, first[: len(three)]), (mixed(three) % np.uint64(size)).astype(np.int64))]
 
 
-def plain_words(data: np.ndarray, marks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, feature number below `size`) of every run of letters, in any case and between any other marks."""
+def word_beginnings(data: np.ndarray, marks: np.ndarray, size: int, lengths: tuple[int, ...] = (4, 5, 6, 7, 8)) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, feature number below `size`) of every run of letters, in any case, and of its beginnings.
+
+    Beginnings of the given lengths in bytes stand for the inflected and
+    compound forms of a word; they are other features than the same letters
+    as a whole word.
+    """
     starts, ends = spans(LETTER[data])
-    return owners(marks, starts), (span_hashes(LOWER[data], starts, ends) % np.uint64(size)).astype(np.int64)
+    own = [starts]
+    hashes = [span_hashes(data := LOWER[data], starts, ends)]
+    for length in lengths:
+        longer = starts[ends - starts > length]
+        own.append(longer)
+        hashes.append(mixed(span_hashes(data, longer, longer + length) + np.uint64(1)))
+    return owners(marks, np.concatenate(own)), (np.concatenate(hashes) % np.uint64(size)).astype(np.int64)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qrmart.llm.batches import byte_chunks, small_batches, utf8
-from qrmart.llm.hashed_text import plain_words
+from qrmart.llm.hashed_text import word_beginnings
 from qrmart.session import ship_package
 
 FEATURES = 1 << 20
-SCREENED = 512  # words that the classifier weighs at most
-CLEAR = 4.0  # standard errors by which a word must be more frequent in toxic texts
+MOSTLY = 0.7  # share of toxic texts among those with a word that is weighed
+SCREENED = 512  # words and beginnings of words that the classifier weighs at most
+CLEAR = 28.0  # log-likelihood ratio by which a word must be more frequent in toxic texts
 
 
 @dataclass
@@ -29,12 +30,30 @@ def words_present(texts: list[bytes]) -> np.ndarray:
     """Sorted distinct (text number * FEATURES + word) of all texts."""
     parts = []
     for data, marks in byte_chunks(texts):
-        text, word = plain_words(data, marks, FEATURES)
+        text, word = word_beginnings(data, marks, FEATURES)
         parts.append(np.unique(text * FEATURES + word))
     return np.unique(np.concatenate(parts or [np.empty(0, np.int64)]))
 
 
-def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 400, decay: float = 1e-3) -> tuple[float, np.ndarray]:
+def telling_words(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int, prior: float) -> np.ndarray:
+    """Features that clearly more of the toxic texts hold, by the log-likelihood ratio, and mostly toxic ones: at most SCREENED.
+
+    Counts are numbers of texts by feature.  The limit is so high that chance
+    would hardly reach it with any of a million features.
+    """
+    rate = (toxic + other + 0.5) / (n_toxic + n_other + 1)
+
+    def gain(count: np.ndarray, n: int) -> np.ndarray:
+        own = np.clip(count / max(n, 1), 1e-12, 1 - 1e-12)
+        return count * np.log(own / rate) + (n - count) * np.log((1 - own) / (1 - rate))
+
+    mostly = prior * toxic * max(n_other, 1) >= MOSTLY * other * n_toxic
+    ratio = np.where(mostly, 2 * (gain(toxic, n_toxic) + gain(other, n_other)), 0)
+    best = np.argsort(-ratio, kind="stable")[:SCREENED]
+    return np.sort(best[ratio[best] >= CLEAR])
+
+
+def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 400, decay: float = 1e-4) -> tuple[float, np.ndarray]:
     """(bias, weights) of a logistic classifier that minimises the non-negative positive-unlabelled risk.
 
     The loss of calling clean text toxic can't be measured without clean
@@ -92,15 +111,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 8000, u
     rows = texts.select("toxic", "drawn", "text").mapInArrow(words, "toxic boolean, drawn boolean, word array<int>").toArrow()
     sets = [x.values.to_numpy() if x.values is not None else np.empty(0, np.int32) for x in rows["word"]]
     groups = [[s for s, chosen in zip(sets, rows[c].to_pylist()) if chosen] for c in ("toxic", "drawn")]
+    prior = min(0.9, max(1e-3, n_toxic / n_known))
     counts = [np.bincount(np.concatenate(g or [np.empty(0, np.int32)]), minlength=FEATURES) for g in groups]
-    n, m = (max(1, len(g)) for g in groups)
-    shared = (counts[0] + counts[1] + 1) / (n + m + 1)
-    excess = (counts[0] / n - counts[1] / m) / np.sqrt(shared * (1 - shared) * (1 / n + 1 / m) + 1e-12)
-    excess[counts[0] < 3] = 0
-    screened = np.argsort(-excess, kind="stable")[:SCREENED]
-    screened = np.sort(screened[excess[screened] >= CLEAR])
+    screened = telling_words(*counts, *map(len, groups), prior)
     tables = [np.array([np.isin(screened, s) for s in g], np.float32).reshape(-1, len(screened)) for g in groups]
-    bias, own = fit_non_negative(*tables, prior=min(0.9, max(1e-3, n_toxic / n_known)))
+    bias, own = fit_non_negative(*tables, prior)
     weights = np.zeros(FEATURES, np.float32)
     weights[screened] = own
     return ToxicModel(bias, weights)
@@ -117,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
         for batch in small_batches(batches, 2048):
             hits = []
             for data, marks in byte_chunks(utf8(batch.column(1))):
-                text, word = plain_words(data, marks, FEATURES)
+                text, word = word_beginnings(data, marks, FEATURES)
                 weighed = model.weights[word] != 0
                 hits.append(text[weighed] * FEATURES + word[weighed])
             text, word = np.divmod(np.unique(np.concatenate(hits or [np.empty(0, np.int64)])), FEATURES)
