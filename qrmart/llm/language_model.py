@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +120,7 @@ class Reader:
     def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """(symbols, places among the frequent words or -1, the words that are not frequent)."""
         words = words_of(text)
-        find = self.index.get
-        places = np.array([find(w, -1) for w in words])
+        places = np.fromiter(map(self.index.get, words, repeat(-1)), np.int32, len(words))
         unknown = np.flatnonzero(places < 0)
         rare = [words[n] for n in unknown.tolist()]
         symbols = self.v.symbols[places] if len(self.v.symbols) else np.zeros(len(places), np.int16)

@@ -7,13 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-UNITS = 16  # of the hidden state
+UNITS = 12  # of the hidden state
 CLASSES, MEMBERS = 32, 32
 SYMBOLS = CLASSES * MEMBERS
 WINDOW = 32  # steps that gradients go back
 
 _SHAPES = {
-    "read": (SYMBOLS, 3 * UNITS), "carry": (UNITS, 3 * UNITS), "classes": (UNITS, CLASSES), "class_bias": (CLASSES,),
+    "read": (3, SYMBOLS, UNITS), "carry": (3, UNITS, UNITS), "classes": (UNITS, CLASSES), "class_bias": (CLASSES,),
     "members": (CLASSES, UNITS, MEMBERS), "member_bias": (CLASSES, MEMBERS),
 }
 PARAMETERS = sum(int(np.prod(s)) for s in _SHAPES.values())
@@ -63,71 +63,89 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, l
     return np.ascontiguousarray(symbols.T), np.ascontiguousarray(starts.T), places
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.negative(x, out=x)
-    np.exp(np.minimum(x, 40, out=x), out=x)
+def _sigmoid(x: np.ndarray) -> None:
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
     x += 1
-    return np.reciprocal(x, out=x)
+    x *= 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _weights(logits: np.ndarray) -> np.ndarray:
+    """Positive weights that grow as the exponential does; their shares are the probabilities.
 
-
-def _output(p: dict, states: np.ndarray, symbols: np.ndarray, slopes: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each symbol after its state: that of its class, then within the class; and the slope by state."""
-    order = np.argsort(symbols, kind="stable")
-    states, symbols = states[order], symbols[order]
+    Powers of two joined by straight lines: the logit, scaled, is read as the
+    bits of a floating-point number.  This takes a fifth of the time of the
+    exponential, from which it differs by at most 6 %.
+    """
+    np.clip(logits, -80, 80, out=logits)
+    logits *= (1 << 23) / np.log(2)
+    logits += 127 << 23
+    return logits.astype(np.int32).view(np.float32)
+
+
+def _softmax(states: np.ndarray, members: np.ndarray, weights: np.ndarray, bias: np.ndarray, slopes: tuple | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of a member after each state, and the slope by state; adds to the slopes by weights and bias."""
+    e = _weights(states @ weights + bias)
+    total = e @ np.ones(e.shape[1], np.float32)
+    at = np.arange(len(e)), members
+    likely = np.log(e[at] / total)
+    if slopes is None:
+        return likely, None
+    e /= total[:, None]
+    e[at] -= 1
+    slopes[0][...] += states.T @ e
+    slopes[1][...] += e.sum(axis=0)
+    return likely, e @ weights.T
+
+
+def _output(p: dict, states: np.ndarray, symbols: np.ndarray, s: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of each symbol after its state, that of its class and then within the class, and the slope by state.
+
+    Symbols must be sorted.
+    """
     cls, member = np.divmod(symbols, MEMBERS)
-    rows = np.arange(len(symbols))
-    by_class = _log_softmax(states @ p["classes"] + p["class_bias"])
-    likely = by_class[rows, cls]
-    back = None
-    if slopes is not None:
-        wrong = np.exp(by_class)
-        wrong[rows, cls] -= 1
-        slopes["classes"] += states.T @ wrong
-        slopes["class_bias"] += wrong.sum(axis=0)
-        back = wrong @ p["classes"].T
-    cuts = np.searchsorted(cls, np.arange(CLASSES + 1))
+    likely, back = _softmax(states, cls, p["classes"], p["class_bias"], s and (s["classes"], s["class_bias"]))
+    cuts = np.searchsorted(cls, np.arange(CLASSES + 1)).tolist()
     for c in range(CLASSES):
         own = slice(cuts[c], cuts[c + 1])
-        if cuts[c] == cuts[c + 1]:
-            continue
-        within = _log_softmax(states[own] @ p["members"][c] + p["member_bias"][c])
-        at = rows[: len(within)], member[own]
-        likely[own] += within[at]
-        if slopes is not None:
-            wrong = np.exp(within)
-            wrong[at] -= 1
-            slopes["members"][c] += states[own].T @ wrong
-            slopes["member_bias"][c] += wrong.sum(axis=0)
-            back[own] += wrong @ p["members"][c].T
-    again = np.empty_like(order)
-    again[order] = rows
-    return likely[again], None if back is None else back[again]
+        if cuts[c] < cuts[c + 1]:
+            within, more = _softmax(states[own], member[own], p["members"][c], p["member_bias"][c], s and (s["members"][c], s["member_bias"][c]))
+            likely[own] += within
+            if s:
+                back[own] += more
+    return likely, back
 
 
 def _windows(p: dict, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-    """States before each symbol, window by window; the state goes on from window to window and is zero where a text starts."""
+    """States before each symbol, window by window, with the gates (hold, use, new) that followed and what the new part carried.
+
+    `order` lists the places of real symbols, sorted by symbol.  The state goes
+    on from window to window and is zero where a text starts.
+    """
     state = np.zeros((symbols.shape[1], UNITS), np.float32)
     for first in range(0, len(symbols), WINDOW):
-        ids, keep = symbols[first : first + WINDOW], ~starts[first : first + WINDOW, :, None]
-        read = p["read"][ids]
-        before = np.empty((*ids.shape, UNITS), np.float32)
-        gates = np.empty((*ids.shape, 2 * UNITS), np.float32)
-        new, carried_new = np.empty_like(before), np.empty_like(before)
+        ids, keep = symbols[first : first + WINDOW], (~starts[first : first + WINDOW, :, None]).astype(np.float32)
+        gates = np.stack([table[ids] for table in p["read"]])
+        before, carried_new = (np.empty((*ids.shape, UNITS), np.float32) for _ in range(2))
+        fresh = starts[first : first + WINDOW].any(axis=1)
         for t in range(len(ids)):
-            before[t] = state = state * keep[t]
-            carried = state @ p["carry"]
-            gates[t] = _sigmoid(read[t, :, : 2 * UNITS] + carried[:, : 2 * UNITS])
-            hold, use = gates[t, :, :UNITS], gates[t, :, UNITS:]
-            carried_new[t] = carried[:, 2 * UNITS :]
-            np.tanh(read[t, :, 2 * UNITS :] + use * carried_new[t], out=new[t])
-            state = new[t] + hold * (state - new[t])
-        yield first, ids, keep, before, gates, new, carried_new
+            if fresh[t]:
+                state = state * keep[t]
+            before[t] = state
+            carried = np.matmul(state, p["carry"])
+            hold, use, new = gates[:, t]
+            for gate, part in ((hold, carried[0]), (use, carried[1])):
+                gate += part
+                _sigmoid(gate)
+            carried_new[t] = carried[2]
+            new += use * carried[2]
+            np.tanh(new, out=new)
+            state = new + hold * (state - new)
+        flat = ids.ravel()
+        order = np.argsort(flat, kind="stable")
+        order = order[np.searchsorted(flat[order], 0) :]
+        yield first, flat[order], order, keep, before, gates, carried_new
 
 
 def text_log10(flat: np.ndarray, texts: list[np.ndarray], most: int = 512) -> np.ndarray:
@@ -137,9 +155,8 @@ def text_log10(flat: np.ndarray, texts: list[np.ndarray], most: int = 512) -> np
     p = parts(flat)
     symbols, starts, places = lanes(texts, most)
     likely = np.zeros(symbols.shape, np.float32)
-    for first, ids, _, before, *_ in _windows(p, symbols, starts):
-        real = ids >= 0
-        likely[first : first + len(ids)][real] = _output(p, before[real], ids[real], None)[0]
+    for first, ids, order, _, before, *_ in _windows(p, symbols, starts):
+        likely[first : first + WINDOW].reshape(-1)[order] = _output(p, before.reshape(-1, UNITS)[order], ids, None)[0]
     sums = np.concatenate([np.zeros((1, likely.shape[1])), np.cumsum(likely, axis=0, dtype=np.float64)])
     return np.array([sums[step + len(text), lane] - sums[step, lane] for text, (lane, step) in zip(texts, places)]) / np.log(10)
 
@@ -151,36 +168,39 @@ class Trainer:
         self.flat, self.rate, self.steps, self.seen = flat.copy(), rate, 0, 0
         self.mean, self.square = np.zeros_like(flat), np.zeros_like(flat)
 
-    def learn(self, texts: list[np.ndarray], most: int = 128) -> None:
+    def learn(self, texts: list[np.ndarray], most: int = 256) -> None:
         """One pass over the texts."""
         if not texts:
             return
         p = parts(self.flat)
-        for _, ids, keep, before, gates, new, carried_new in _windows(p, *lanes(texts, most)[:2]):
+        for _, ids, order, keep, before, gates, carried_new in _windows(p, *lanes(texts, most)[:2]):
             slope = np.zeros_like(self.flat)
             s = parts(slope)
-            real = ids >= 0
-            n = int(real.sum())
             outer = np.zeros_like(before)
-            outer[real] = _output(p, before[real], ids[real], s)[1]
-            inner = np.zeros((*ids.shape, 3 * UNITS), np.float32)
-            carried = np.zeros_like(inner)
+            outer.reshape(-1, UNITS)[order] = _output(p, before.reshape(-1, UNITS)[order], ids, s)[1]
+            inner = np.empty_like(gates)
             back = np.zeros_like(before[0])
-            for t in range(len(ids) - 1, -1, -1):
-                hold, use = gates[t, :, :UNITS], gates[t, :, UNITS:]
-                by_new = back * (1 - hold) * (1 - new[t] ** 2)
-                inner[t, :, 2 * UNITS :] = by_new
-                inner[t, :, :UNITS] = back * (before[t] - new[t]) * hold * (1 - hold)
-                inner[t, :, UNITS : 2 * UNITS] = by_new * carried_new[t] * use * (1 - use)
-                carried[t] = inner[t]
-                carried[t, :, 2 * UNITS :] *= use
-                back = (back * hold + carried[t] @ p["carry"].T + outer[t]) * keep[t]
-            s["carry"] += before.reshape(-1, UNITS).T @ carried.reshape(-1, 3 * UNITS)
-            order = np.argsort(ids[real], kind="stable")
-            used, first = np.unique(ids[real][order], return_index=True)
-            s["read"][used] += np.add.reduceat(inner[real][order], first)
-            self._step(slope / n)
-            self.seen += n
+            carry = p["carry"].transpose(0, 2, 1).copy()
+            for t in range(len(before) - 1, -1, -1):
+                hold, use, new = gates[:, t]
+                by_new = back * (1 - hold)
+                by_new *= 1 - new * new
+                np.multiply(by_new, use, out=inner[2, t])  # by what the new part carried; by what it read: by_new
+                np.multiply(by_new * carried_new[t], use * (1 - use), out=inner[1, t])
+                np.multiply(back * (before[t] - new), hold * (1 - hold), out=inner[0, t])
+                by_state = np.matmul(inner[:, t], carry)
+                carried_new[t] = by_new
+                back *= hold
+                for part in (*by_state, outer[t]):
+                    back += part
+                back *= keep[t]
+            flat = before.reshape(-1, UNITS).T
+            s["carry"] += [flat @ part.reshape(-1, UNITS) for part in inner]
+            used, first = np.unique(ids, return_index=True)
+            for gate, part in enumerate((inner[0], inner[1], carried_new)):
+                s["read"][gate][used] += np.add.reduceat(part.reshape(-1, UNITS)[order], first)
+            self._step(slope / len(ids))
+            self.seen += len(ids)
 
     def _step(self, slope: np.ndarray) -> None:
         self.steps += 1
