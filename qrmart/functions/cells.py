@@ -21,9 +21,6 @@ _DAY_FIRST = (
     r"^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])/(1[0-2]|0[1-9]|[1-9])/([0-9]{4})\s+"
     r"(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
 )
-# The range a nanosecond timestamp can hold; exports outside it do not parse.
-_EARLIEST = "1677-09-21 00:12:44"
-_LATEST = "2262-04-11 23:47:16"
 
 
 def col(c: str | Column) -> Column:
@@ -75,9 +72,7 @@ def parse_day_first_time(c: str | Column) -> Column:
 
     built = F.try_make_timestamp_ntz(part(3), part(2), F.trim(F.regexp_extract(c, _DAY_FIRST, 1)).try_cast("int"),
                                      part(4), part(5), part(6))
-    ok = c.rlike(_DAY_FIRST)
-    in_range = (built >= F.lit(_EARLIEST).cast("timestamp_ntz")) & (built <= F.lit(_LATEST).cast("timestamp_ntz"))
-    return F.when(ok & in_range, built)
+    return F.when(c.rlike(_DAY_FIRST) & (part(3) >= 1), built)
 
 
 def is_valid_key(c: str | Column, junk: Iterable[str]) -> Column:

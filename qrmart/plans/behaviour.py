@@ -4,7 +4,6 @@ spending segments and daily anomalies.
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -80,6 +79,7 @@ def rfm_segments(users: DataFrame, reference_date: date | None = None, gold: Dat
         F.col("transaction_count").alias("frequency"),
         F.col("total_spend").alias("monetary"),
     )
+    base = materialize(base, "rfm-base")
     n_users = base.count()
     r = _quintile(base, [F.desc_nulls_first("recency_days"), F.asc("user_id")], "r_score", n_users)
     f = _quintile(base, [F.asc_nulls_first("frequency"), F.asc("user_id")], "f_score", n_users)
@@ -147,12 +147,12 @@ def merchant_daily_anomalies(gold: DataFrame, threshold: float = 3.0, window_day
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
-    """log(1 + x) of recency, frequency and spend, standardised over all users."""
+    """log(1 + x) of recency, frequency and spend, standardised over all users; a negative total spend counts as 0."""
     logs = rfm.select(
         "user_id",
         F.log1p(F.col("recency_days").cast("double")).alias("f0"),
         F.log1p(F.col("frequency").cast("double")).alias("f1"),
-        F.log1p(F.col("monetary").cast("double")).alias("f2"),
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f2"),
     )
     stats = logs.agg(*[F.avg(c).alias(f"m{c}") for c in ("f0", "f1", "f2")],
                      *[F.stddev_pop(c).alias(f"s{c}") for c in ("f0", "f1", "f2")]).first()
@@ -164,7 +164,7 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
     return logs.select("user_id", *cols)
 
 
-def _assign(features: DataFrame, centres: list[list[float]]) -> DataFrame:
+def _assign(features: DataFrame, centres: list[list[float]], *kept: str) -> DataFrame:
     """Nearest centre per row (lowest segment on ties) and the distance to it."""
     dists = [
         F.sqrt(sum(((F.col(f"f{j}") - F.lit(c[j])) ** 2 for j in range(3)), F.lit(0.0)))
@@ -172,18 +172,19 @@ def _assign(features: DataFrame, centres: list[list[float]]) -> DataFrame:
     ]
     best = F.least(*[F.struct(d.alias("d"), F.lit(i).alias("s")) for i, d in enumerate(dists)])
     return features.withColumn("_best", best).select(
-        "user_id", "f0", "f1", "f2", F.col("_best.s").cast("int").alias("segment"), F.col("_best.d").alias("distance")
+        "user_id", "f0", "f1", "f2", F.col("_best.s").cast("int").alias("segment"), F.col("_best.d").alias("distance"), *kept
     )
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 500) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k spending segments on standardised log RFM features, iterated to a fixed point.
 
     Initial centres come from Spark ML's k-means (k-means||), then Lloyd
     rounds run as Spark aggregations (k x 3 sums per round, collected as a
-    bounded k-row result) until no centre moves, so every user sits at its
-    nearest centre and each centre is the mean of its users.  An emptied
-    segment is re-seeded at the user farthest from its centre.
+    bounded k-row result) until no user changes segment, so every user sits at
+    its nearest centre and each centre is the mean of its users.  An emptied
+    segment is re-seeded at the user farthest from its centre.  There are fewer
+    segments than k if users have fewer distinct features.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -192,12 +193,13 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
     n = features.count()
     if n == 0:
         return features.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    k = min(k, n)
+    k = min(k, features.select("f0", "f1", "f2").distinct().limit(k).count())
     vectors = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    k = len(centres)
     assigned = _assign(features, centres)
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(
             count_rows().alias("n"), *[F.avg(f"f{j}").alias(f"c{j}") for j in range(3)]
         ).collect()
@@ -209,9 +211,10 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_rounds: int
             if s not in present:
                 far = assigned.orderBy(F.desc("distance"), F.asc("user_id")).first()
                 new[s] = [far["f0"], far["f1"], far["f2"]]
-        moved = any(not math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
-        centres = new
-        assigned = _assign(features, centres)
-        if not moved and len(present) == k:
+        before = assigned.select("f0", "f1", "f2", "user_id", F.col("segment").alias("_before"))
+        changed = not _assign(before, new, "_before").filter("segment <> _before").isEmpty()
+        assigned = _assign(features, new)
+        if not changed and len(present) == k:
             break
+        centres = new
     return assigned.select("user_id", "segment", "distance")

@@ -134,7 +134,7 @@ def hourly_activity_profile(gold: DataFrame) -> DataFrame:
 def peak_terminal_load(gold: DataFrame) -> DataFrame:
     """Each terminal's busiest hour (earliest on ties), its count, total rows and active hours."""
     hourly = gold.filter(F.col("terminal_id").isNotNull()).groupBy(
-        "terminal_id", F.date_trunc("hour", F.col("payment_time")).alias("hour")
+        "terminal_id", F.date_trunc("hour", F.col("payment_time")).cast("timestamp_ntz").alias("hour")
     ).agg(count_rows().alias("n"))
     return hourly.groupBy("terminal_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("hour"))).alias("_peak"),

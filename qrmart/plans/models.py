@@ -23,10 +23,8 @@ FRAUD_FEATURES = [
 def first_lines(m: PaymentModel) -> DataFrame:
     """One line per transaction id: the first in bronze order, with its silver keys."""
     order = F.struct("source_file", "stt", *[c for c in m.bronze_lines.columns if c not in ("source_file", "stt")])
-    firsts = m.bronze_lines.filter(F.col("ma_gd").isNotNull()).groupBy("ma_gd").agg(F.min(order).alias("_l"))
-    return firsts.select("_l.*").withColumn("txn_id", F.col("ma_gd").try_cast("bigint")).filter(
-        F.col("txn_id").isNotNull()
-    )
+    numbered = m.bronze_lines.withColumn("txn_id", F.col("ma_gd").try_cast("bigint")).filter("txn_id is not null")
+    return numbered.groupBy("txn_id").agg(F.min(order).alias("_l")).select("_l.*", "txn_id")
 
 
 def _epoch(ts: Column) -> Column:

@@ -42,8 +42,7 @@ def _typed(c: str) -> str:
         p = _DAY_FIRST
         parts = [f"CAST(trim(regexp_extract({c}, '{p}', {i})) AS INTEGER)" for i in (3, 2, 1, 4, 5, 6)]
         ts = f"TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', {', '.join(parts)}) AS TIMESTAMP)"
-        return (f"CASE WHEN regexp_full_match(coalesce({c}, ''), '{p}') AND {ts} BETWEEN "
-                f"TIMESTAMP '1677-09-21 00:12:44' AND TIMESTAMP '2262-04-11 23:47:16' THEN {ts} END AS {c}")
+        return f"CASE WHEN regexp_full_match(coalesce({c}, ''), '{p}') AND {parts[0]} >= 1 THEN {ts} END AS {c}"
     return c
 
 

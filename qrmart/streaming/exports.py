@@ -145,7 +145,7 @@ def typed_stream_lines(lines: DataFrame) -> DataFrame:
 def merchant_hourly_partials(batch: DataFrame, batch_id: int) -> DataFrame:
     t = F.col("thoi_gian_thanh_toan")
     return batch.filter(t.isNotNull()).groupBy(
-        terminal_mid("ma_ten_terminal").alias("mid"), F.date_trunc("hour", t).alias("window_start")
+        terminal_mid("ma_ten_terminal").alias("mid"), F.date_trunc("hour", t).cast("timestamp_ntz").alias("window_start")
     ).agg(F.count(F.lit(1)).alias("transaction_count"),
           F.sum("so_tien_sau_km").cast("decimal(38,2)").alias("total_final_amount"))
 
@@ -216,13 +216,13 @@ def start_merchant_hourly(spark: SparkSession, watch: str, out: str, checkpoint:
 
 def start_velocity(spark: SparkSession, watch: str, out: str, checkpoint: str) -> StreamingQuery:
     """Distinct ma_gd per (phone, window): the first line of each in stream order is kept."""
-    lines = velocity_lines(typed_stream_lines(export_line_stream(spark, watch)))
+    lines = velocity_lines(typed_stream_lines(export_line_stream(spark, watch))).filter("ma_gd is not null")
     first = first_occurrence(lines, ["so_dien_thoai", "window_start", "ma_gd"])
     return write_per_batch(first, out, checkpoint, velocity_partials)
 
 
 def start_daily_status(spark: SparkSession, watch: str, out: str, checkpoint: str) -> StreamingQuery:
     """Each ma_gd counted once (its first usable line in stream order) per date and status."""
-    typed = typed_stream_lines(export_line_stream(spark, watch)).filter(F.col("thoi_gian_thanh_toan").isNotNull())
+    typed = typed_stream_lines(export_line_stream(spark, watch)).filter(F.col("thoi_gian_thanh_toan").isNotNull() & F.col("ma_gd").isNotNull())
     first = first_occurrence(typed, ["ma_gd"])
     return write_per_batch(first, out, checkpoint, daily_status_partials)
