@@ -92,7 +92,7 @@ def words_and_cluster(docs: DataFrame) -> DataFrame:
 
     Texts that differ only in white space are one cluster.  Null texts count as empty.
     """
-    words = F.split(F.coalesce(F.trim(F.col("text").cast("string")), F.lit("")), r"[ \t-\r]+")
+    words = F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[ \t-\r]+"), "")
     return docs.select("doc_id", "source", words.alias("words")).select(
         "doc_id", "source", F.xxhash64("words").alias("cluster"), (F.size("words") + 1).alias("length")
     )

@@ -114,7 +114,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 8000, u
     prior = min(0.9, max(1e-3, n_toxic / n_known))
     counts = [np.bincount(np.concatenate(g or [np.empty(0, np.int32)]), minlength=FEATURES) for g in groups]
     screened = telling_words(*counts, *map(len, groups), prior)
-    tables = [np.array([np.isin(screened, s) for s in g], np.float32).reshape(-1, len(screened)) for g in groups]
+    tables = [np.array([np.isin(screened, s) for s in g], np.float32).reshape(len(g), len(screened)) for g in groups]
     bias, own = fit_non_negative(*tables, prior)
     weights = np.zeros(FEATURES, np.float32)
     weights[screened] = own
