@@ -10,33 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qrmart.llm import quality, toxicity
 from qrmart.llm.packing import pack_documents, words_and_cluster
-from qrmart.llm.quality import grade_documents, train_quality
 from qrmart.llm.simhash import near_duplicates
-from qrmart.llm.toxicity import score_toxicity, train_toxicity
 from qrmart.sources.tables import materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without the ids in `rejected`; rows without an id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti")
-
-
 def keep_acceptable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely than not below the acceptable grade."""
     ratings = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("grade"))
-    return _without(docs, grade_documents(docs, train_quality(docs, ratings), acceptable=1).filter("not accepted"))
+    return quality.keep_acceptable(docs, quality.train_quality(docs, ratings), acceptable=1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely than not toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    return _without(docs, score_toxicity(docs, train_toxicity(docs, labels)).filter("score >= 0.5"))
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near-duplicates the document with the smallest id."""
-    return _without(docs, near_duplicates(docs, words=3, radius=3).filter("doc_id <> component_id"))
+    """Keep of each group of near-duplicates the document with the smallest id; rows without an id stay."""
+    copies = near_duplicates(docs, words=3, radius=3).filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

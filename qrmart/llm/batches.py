@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -20,6 +21,17 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def keep_texts(docs: DataFrame, accepted: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows of `docs` whose `text` is accepted, with all their columns; no row leaves its task."""
+    place = docs.columns.index("text")
+
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 2048):
+            yield batch.filter(pa.array(accepted(utf8(batch.column(place))), pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def byte_chunks(texts: list[bytes], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts as byte arrays of about `limit` bytes each, with the text number of every byte's line.
 

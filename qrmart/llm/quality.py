@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qrmart.llm.batches import byte_chunks, small_batches, utf8
+from qrmart.llm.batches import byte_chunks, keep_texts, small_batches, utf8
 from qrmart.llm.hashed_text import style_features
 from qrmart.session import ship_package
 
@@ -126,6 +126,21 @@ def train_quality(docs: DataFrame, ratings: DataFrame, sample_rows: int = 8000)
     return fit_ordinal(np.repeat(np.arange(rows.num_rows), sizes), feature.astype(np.int64), value.astype(np.float64), rows["grade"].to_numpy())
 
 
+def _grades(model: OrdinalModel, texts: list[bytes], acceptable: int) -> tuple[np.ndarray, np.ndarray]:
+    """(expected grade, probability of at least `acceptable`) of each text."""
+    grades = np.array(model.grades or [acceptable], float)
+    above = model.above(text_scores(texts, model.weights))
+    tail = np.concatenate([np.ones((len(above), 1)), above, np.zeros((len(above), 1))], axis=1)
+    return grades[0] + above @ np.diff(grades), tail[:, np.searchsorted(grades, acceptable)]
+
+
+def keep_acceptable(docs: DataFrame, model: OrdinalModel, acceptable: int) -> DataFrame:
+    """The rows of `docs` that `grade_documents` accepts, unchanged."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    return keep_texts(docs, lambda texts: _grades(shared.value, texts, acceptable)[1] >= 0.5)
+
+
 def grade_documents(docs: DataFrame, model: OrdinalModel, acceptable: int) -> DataFrame:
     """Per row doc_id, `expected_grade`, `p_acceptable` (that the grade is at least `acceptable`) and `accepted` (at least even odds).
 
@@ -137,12 +152,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, acceptable: int) -> Da
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def graded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        grades = np.array(model.grades or [acceptable], float)
         for batch in small_batches(batches, 2048):
-            above = model.above(text_scores(utf8(batch.column(1)), model.weights))
-            expected = grades[0] + above @ np.diff(grades)
-            tail = np.concatenate([np.ones((len(above), 1)), above, np.zeros((len(above), 1))], axis=1)[:, np.searchsorted(grades, acceptable)]
+            expected, tail = _grades(shared.value, utf8(batch.column(1)), acceptable)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(expected), pa.array(tail), pa.array(tail >= 0.5)], names=["doc_id", "expected_grade", "p_acceptable", "accepted"])
 
     return rows.mapInArrow(graded, "doc_id long, expected_grade double, p_acceptable double, accepted boolean")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qrmart.llm.batches import byte_chunks, small_batches, utf8
+from qrmart.llm.batches import byte_chunks, keep_texts, small_batches, utf8
 from qrmart.llm.hashed_text import word_beginnings
 from qrmart.session import ship_package
 
@@ -121,6 +121,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 8000, u
     return ToxicModel(bias, weights)
 
 
+def _scores(model: ToxicModel, texts: list[bytes]) -> np.ndarray:
+    """The probability that each text is toxic."""
+    hits = []
+    for data, marks in byte_chunks(texts):
+        text, word = word_beginnings(data, marks, FEATURES)
+        weighed = model.weights[word] != 0
+        hits.append(text[weighed] * FEATURES + word[weighed])
+    text, word = np.divmod(np.unique(np.concatenate(hits or [np.empty(0, np.int64)])), FEATURES)
+    sums = model.bias + np.bincount(text, model.weights[word], len(texts))
+    return 1 / (1 + np.exp(-np.clip(sums, -40, 40)))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicModel) -> DataFrame:
+    """The rows of `docs` whose text scores below one half, unchanged."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    return keep_texts(docs, lambda texts: _scores(shared.value, texts) < 0.5)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     """(doc_id, score) for every row: the probability that the text is toxic; null and empty texts have only the base rate."""
     ship_package(docs.sparkSession)
@@ -128,15 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in small_batches(batches, 2048):
-            hits = []
-            for data, marks in byte_chunks(utf8(batch.column(1))):
-                text, word = word_beginnings(data, marks, FEATURES)
-                weighed = model.weights[word] != 0
-                hits.append(text[weighed] * FEATURES + word[weighed])
-            text, word = np.divmod(np.unique(np.concatenate(hits or [np.empty(0, np.int64)])), FEATURES)
-            sums = model.bias + np.bincount(text, model.weights[word], batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -40, 40))))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, utf8(batch.column(1))))], names=["doc_id", "score"])
 
     return rows.mapInArrow(scored, "doc_id long, score double")
