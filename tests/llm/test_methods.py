@@ -43,7 +43,7 @@ def test_components_of_chains_stars_and_mixtures(spark, links):
     assert {*found} == {n for a, b in links if a != b for n in (a, b)}
 
 
-def test_tokens_as_the_reference_tokenizer_gives(documents):
+def test_tokens_as_another_tokenizer_gives(documents):
     import tiktoken
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
