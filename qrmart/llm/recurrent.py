@@ -63,89 +63,111 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray, l
     return np.ascontiguousarray(symbols.T), np.ascontiguousarray(starts.T), places
 
 
-def _sigmoid(x: np.ndarray) -> None:
-    """In place."""
-    x *= 0.5
-    np.tanh(x, out=x)
-    x += 1
-    x *= 0.5
+_SCALE = (1 << 23) / np.log(2)  # a unit of logit in the bits of a floating-point number
+_ONE = 127 << 23  # the bits of 1.0
 
 
-def _weights(logits: np.ndarray) -> np.ndarray:
-    """Positive weights that grow as the exponential does; their shares are the probabilities.
+def _bits(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Output weights with the bias as last row, in the scale of `_likelihoods`."""
+    out = np.concatenate([weights, bias[..., None, :]], axis=-2) * np.float32(_SCALE)
+    out[..., -1, :] += _ONE
+    return out
+
+
+def _likelihoods(states: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Positive weights that grow as the exponential of the logits does; their shares are the probabilities.
 
     Powers of two joined by straight lines: the logit, scaled, is read as the
     bits of a floating-point number.  This takes a fifth of the time of the
     exponential, from which it differs by at most 6 %.
     """
-    np.clip(logits, -80, 80, out=logits)
-    logits *= (1 << 23) / np.log(2)
-    logits += 127 << 23
+    logits = states @ bits
+    np.maximum(logits, _ONE - 80 * _SCALE, out=logits)
+    np.minimum(logits, _ONE + 80 * _SCALE, out=logits)
     return logits.astype(np.int32).view(np.float32)
 
 
-def _softmax(states: np.ndarray, members: np.ndarray, weights: np.ndarray, bias: np.ndarray, slopes: tuple | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of a member after each state, and the slope by state; adds to the slopes by weights and bias."""
-    e = _weights(states @ weights + bias)
-    total = e @ np.ones(e.shape[1], np.float32)
-    at = np.arange(len(e)), members
-    likely = np.log(e[at] / total)
-    if slopes is None:
-        return likely, None
-    e /= total[:, None]
-    e[at] -= 1
-    slopes[0][...] += states.T @ e
-    slopes[1][...] += e.sum(axis=0)
-    return likely, e @ weights.T
-
-
-def _output(p: dict, states: np.ndarray, symbols: np.ndarray, s: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of each symbol after its state, that of its class and then within the class, and the slope by state.
+def _choices(p: dict, states: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
+    """The output softmaxes over sorted `symbols`: first the one over classes, then one within each class that occurs.
 
-    Symbols must be sorted.
+    Yields (class or None, its rows, weights of all choices, their sums, places of the right choices in the flat weights).
     """
-    cls, member = np.divmod(symbols, MEMBERS)
-    likely, back = _softmax(states, cls, p["classes"], p["class_bias"], s and (s["classes"], s["class_bias"]))
+    cls, member = np.divmod(symbols.astype(np.int64), MEMBERS)
+    rows, ones = np.arange(len(symbols)), np.ones(max(CLASSES, MEMBERS), np.float32)
+    e = _likelihoods(states, _bits(p["classes"], p["class_bias"]))
+    yield None, slice(None), e, e @ ones[:CLASSES], rows * CLASSES + cls
+    within, right = _bits(p["members"], p["member_bias"]), rows * MEMBERS + member
     cuts = np.searchsorted(cls, np.arange(CLASSES + 1)).tolist()
-    for c in range(CLASSES):
-        own = slice(cuts[c], cuts[c + 1])
-        if cuts[c] < cuts[c + 1]:
-            within, more = _softmax(states[own], member[own], p["members"][c], p["member_bias"][c], s and (s["members"][c], s["member_bias"][c]))
-            likely[own] += within
-            if s:
-                back[own] += more
-    return likely, back
+    for c, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        if start < end:
+            e = _likelihoods(states[start:end], within[c])
+            yield c, slice(start, end), e, e @ ones[:MEMBERS], right[start:end] - start * MEMBERS
+
+
+def _log_probabilities(p: dict, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Log probability of each symbol after its state: that of its class and then within the class."""
+    share = np.ones(len(symbols), np.float64)
+    for _, own, e, total, right in _choices(p, states, symbols):
+        share[own] *= e.ravel().take(right) / total
+    return np.log(share)
+
+
+def _output_slopes(p: dict, states: np.ndarray, symbols: np.ndarray, s: dict) -> np.ndarray:
+    """Slope of the loss by each state; sets those by the output weights in `s`."""
+    back = np.empty((len(states), UNITS), np.float32)
+    for c, own, e, total, right in _choices(p, states, symbols):
+        e /= total[:, None]
+        e.ravel()[right] -= 1
+        slope = states[own].T @ e
+        if c is None:
+            s["classes"][:], s["class_bias"][:] = slope[:-1], slope[-1]
+            back[:] = e @ p["classes"].T
+        else:
+            s["members"][c], s["member_bias"][c] = slope[:-1], slope[-1]
+            back[own] += e @ p["members"][c].T
+    return back
 
 
 def _windows(p: dict, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-    """States before each symbol, window by window, with the gates (hold, use, new) that followed and what the new part carried.
+    """The state before each symbol, window by window, with the gates (hold, use, new) that followed and what the new part carried.
 
-    `order` lists the places of real symbols, sorted by symbol.  The state goes
-    on from window to window and is zero where a text starts.
+    Arrays are steps x units x lanes.  `order` lists the places of real symbols
+    (steps x lanes), sorted by symbol, and `states` has a row for each of them
+    that ends with a one.  The state goes on from window to window and is zero
+    where a text starts.
     """
-    state = np.zeros((symbols.shape[1], UNITS), np.float32)
+    lanes_ = symbols.shape[1]
+    state = np.zeros((UNITS, lanes_), np.float32)
     for first in range(0, len(symbols), WINDOW):
-        ids, keep = symbols[first : first + WINDOW], (~starts[first : first + WINDOW, :, None]).astype(np.float32)
-        gates = np.stack([table[ids] for table in p["read"]])
-        before, carried_new = (np.empty((*ids.shape, UNITS), np.float32) for _ in range(2))
-        fresh = starts[first : first + WINDOW].any(axis=1)
-        for t in range(len(ids)):
-            if fresh[t]:
-                state = state * keep[t]
-            before[t] = state
-            carried = np.matmul(state, p["carry"])
-            hold, use, new = gates[:, t]
-            for gate, part in ((hold, carried[0]), (use, carried[1])):
-                gate += part
-                _sigmoid(gate)
-            carried_new[t] = carried[2]
-            new += use * carried[2]
+        ids, fresh = symbols[first : first + WINDOW], starts[first : first + WINDOW]
+        # Half the logit, as a sigmoid is a hyperbolic tangent of that.
+        half = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        read = (p["read"] * half).transpose(1, 0, 2).reshape(SYMBOLS, 3 * UNITS)
+        carry = (p["carry"] * half).transpose(0, 2, 1).reshape(3 * UNITS, UNITS)
+        gates = np.ascontiguousarray(read.take(ids, axis=0, mode="wrap").transpose(0, 2, 1))
+        before = np.ones((len(ids), UNITS + 1, lanes_), np.float32)
+        carried = np.empty_like(gates)
+        restart = fresh.any(axis=1).tolist()
+        for t, (gate, part) in enumerate(zip(gates, carried)):
+            if restart[t]:
+                state[:, fresh[t]] = 0
+            before[t, :UNITS] = state
+            np.matmul(carry, state, out=part)
+            both, new = gate[: 2 * UNITS], gate[2 * UNITS :]
+            both += part[: 2 * UNITS]
+            np.tanh(both, out=both)
+            both += 1
+            both *= 0.5
+            new += both[UNITS:] * part[2 * UNITS :]
             np.tanh(new, out=new)
-            state = new + hold * (state - new)
+            state -= new
+            state *= both[:UNITS]
+            state += new
         flat = ids.ravel()
         order = np.argsort(flat, kind="stable")
         order = order[np.searchsorted(flat[order], 0) :]
-        yield first, flat[order], order, keep, before, gates, carried_new
+        states = before.transpose(0, 2, 1).reshape(-1, UNITS + 1).take(order, axis=0)
+        yield first, flat[order], order, states, fresh, before[:, :UNITS], gates, carried[:, 2 * UNITS :]
 
 
 def text_log10(flat: np.ndarray, texts: list[np.ndarray], most: int = 512) -> np.ndarray:
@@ -155,8 +177,8 @@ def text_log10(flat: np.ndarray, texts: list[np.ndarray], most: int = 512) -> np
     p = parts(flat)
     symbols, starts, places = lanes(texts, most)
     likely = np.zeros(symbols.shape, np.float32)
-    for first, ids, order, _, before, *_ in _windows(p, symbols, starts):
-        likely[first : first + WINDOW].reshape(-1)[order] = _output(p, before.reshape(-1, UNITS)[order], ids, None)[0]
+    for first, ids, order, states, *_ in _windows(p, symbols, starts):
+        likely[first : first + WINDOW].reshape(-1)[order] = _log_probabilities(p, states, ids)
     sums = np.concatenate([np.zeros((1, likely.shape[1])), np.cumsum(likely, axis=0, dtype=np.float64)])
     return np.array([sums[step + len(text), lane] - sums[step, lane] for text, (lane, step) in zip(texts, places)]) / np.log(10)
 
@@ -173,32 +195,37 @@ class Trainer:
         if not texts:
             return
         p = parts(self.flat)
-        for _, ids, order, keep, before, gates, carried_new in _windows(p, *lanes(texts, most)[:2]):
+        for _, ids, order, states, fresh, before, gates, carried_new in _windows(p, *lanes(texts, most)[:2]):
             slope = np.zeros_like(self.flat)
             s = parts(slope)
-            outer = np.zeros_like(before)
-            outer.reshape(-1, UNITS)[order] = _output(p, before.reshape(-1, UNITS)[order], ids, s)[1]
-            inner = np.empty_like(gates)
-            back = np.zeros_like(before[0])
-            carry = p["carry"].transpose(0, 2, 1).copy()
-            for t in range(len(before) - 1, -1, -1):
-                hold, use, new = gates[:, t]
-                by_new = back * (1 - hold)
-                by_new *= 1 - new * new
-                np.multiply(by_new, use, out=inner[2, t])  # by what the new part carried; by what it read: by_new
-                np.multiply(by_new * carried_new[t], use * (1 - use), out=inner[1, t])
-                np.multiply(back * (before[t] - new), hold * (1 - hold), out=inner[0, t])
-                by_state = np.matmul(inner[:, t], carry)
-                carried_new[t] = by_new
-                back *= hold
-                for part in (*by_state, outer[t]):
-                    back += part
-                back *= keep[t]
-            flat = before.reshape(-1, UNITS).T
-            s["carry"] += [flat @ part.reshape(-1, UNITS) for part in inner]
+            steps, _, count = before.shape
+            outer = np.zeros((steps * count, UNITS), np.float32)
+            outer[order] = _output_slopes(p, states, ids, s)
+            outer = np.ascontiguousarray(outer.reshape(steps, count, UNITS).transpose(0, 2, 1))
+            hold, use, new = (gates[:, g * UNITS : (g + 1) * UNITS] for g in range(3))
+            # How the state after a step changes with each gate's input, and with what the new part carried.
+            by_new = (1 - hold) * (1 - new * new)
+            by_carried = np.concatenate([(before - new) * hold * (1 - hold), by_new * carried_new * use * (1 - use), by_new * use], axis=1)
+            by_carried = by_carried.reshape(steps, 3, UNITS, count)
+            carry = np.concatenate(p["carry"], axis=1)
+            after = np.empty_like(outer)
+            back = np.zeros((UNITS, count), np.float32)
+            restart = fresh.any(axis=1).tolist()
+            for t in range(steps - 1, -1, -1):
+                after[t] = back
+                inner = by_carried[t]
+                inner *= back
+                back *= hold[t]
+                back += carry @ inner.reshape(3 * UNITS, count)
+                back += outer[t]
+                if restart[t]:
+                    back[:, fresh[t]] = 0
+            inner = by_carried.reshape(steps, 3 * UNITS, count)
+            s["carry"][:] = np.matmul(before, inner.transpose(0, 2, 1)).sum(axis=0).reshape(UNITS, 3, UNITS).transpose(1, 0, 2)
+            inner[:, 2 * UNITS :] = after * by_new
             used, first = np.unique(ids, return_index=True)
-            for gate, part in enumerate((inner[0], inner[1], carried_new)):
-                s["read"][gate][used] += np.add.reduceat(part.reshape(-1, UNITS)[order], first)
+            by_symbol = np.add.reduceat(inner.transpose(0, 2, 1).reshape(-1, 3 * UNITS).take(order, axis=0), first)
+            s["read"][:, used] = by_symbol.reshape(-1, 3, UNITS).transpose(1, 0, 2)
             self._step(slope / len(ids))
             self.seen += len(ids)
 
