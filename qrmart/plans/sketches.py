@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qrmart.operators.reports import count_rows
-from qrmart.session import ship_package
 
 
 def approx_monthly_active_users(gold: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -34,45 +30,18 @@ def approx_ticket_percentiles(gold: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for pdf in batches:
-            for key, n in pdf["key"].value_counts(sort=False).items():
-                counts[key] = counts.get(key, 0) + int(n)
-                if len(counts) > 4 * counters:
-                    counts = _shrink(counts, counters)
-        counts = _shrink(counts, counters)
-        yield pd.DataFrame({"key": list(counts.keys()), "n": list(counts.values())}, dtype="int64")
-
-    return summarise
-
-
-def _shrink(counts: dict, counters: int) -> dict:
-    """Keep the `counters` largest, reduced by the next largest (a Misra-Gries step)."""
-    if len(counts) <= counters:
-        return counts
-    ordered = sorted(counts.items(), key=lambda kv: -kv[1])
-    cut = ordered[counters][1]
-    return {k: v - cut for k, v in ordered[:counters] if v - cut > 0}
+def approx_top_merchants(gold: DataFrame, share: float = 0.01, tracked: int = 8192) -> DataFrame:
+    """Merchants holding at least `share` of the rows, from frequent-item sketches, in one pass.
 
-
-def approx_top_merchants(gold: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Merchants holding at least `share` of the rows, from Misra-Gries summaries.
-
-    Each partition keeps at most k = ceil(1/error) counters in one pass; a
-    partition's counts undercount by at most its rows / (k + 1), so the sum
-    of all partition summaries undercounts any merchant by at most error x N.
-    Reporting sums of at least (share - error) x N returns every merchant at
-    `share` or above and, with the default error of 0.1%, none below 0.9%.
-    Only the summaries (at most k rows per partition) are shuffled.
+    A sketch of `tracked` counters overestimates a merchant by at most about
+    3.5 / `tracked` of all rows (0.04% by default) and never underestimates one
+    this frequent, so every merchant at `share` or above is returned.  Only
+    sketches are shuffled, one per task.
     """
-    ship_package(gold.sparkSession)
-    counters = int(-(-1 // error))
-    rows = gold.filter(F.col("merchant_id").isNotNull()).select(F.col("merchant_id").alias("key"))
-    total = rows.count()
-    summaries = rows.mapInPandas(_misra_gries(counters), "key long, n long")
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"))
-    return merged.filter(F.col("n") >= F.lit((share - error) * total)).select(
-        F.col("key").alias("merchant_id"), F.col("n").cast("double").alias("estimated_count")
+    most = int(2 / share)  # more merchants than can hold half of `share` each
+    sketched = gold.filter(F.col("merchant_id").isNotNull()).agg(
+        count_rows().alias("total"), F.expr(f"approx_top_k(merchant_id, {most}, {max(tracked, most)})").alias("top")
+    )
+    return sketched.select("total", F.explode("top").alias("t")).filter(F.col("t.count") >= F.col("total") * share).select(
+        F.col("t.item").alias("merchant_id"), F.col("t.count").cast("double").alias("estimated_count")
     )
