@@ -4,7 +4,7 @@ Each recommendation is one row per merchant and area with the evidence that
 supports it, computed from the gold fact with plain aggregations:
 
 * routing — the merchant's payment channel with the lowest failure rate, when
-  its busiest channel fails at least 1.5 times as often (both with enough rows);
+  its busiest channel fails much more often (both with enough rows);
 * promotions — whether promoted payments carry a higher average ticket than
   unpromoted ones at the merchant;
 * timing — the merchant's quietest and busiest hours, to place promotions and staff.
@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 
 from qrmart.plans.kpi import FAILED_STATUS
 
-MIN_ROWS = 30
 
+def transaction_optimization(gold: DataFrame, min_rows: int = 30, min_promoted: int = 5, failure_ratio: float = 1.5) -> DataFrame:
+    """(merchant_id, area, recommendation, evidence) for merchants with enough payments to judge.
 
-def transaction_optimization(gold: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    `min_rows` payments are needed per channel (routing) or per merchant
+    (promotions, timing), and `min_promoted` promoted ones for advice on
+    promotions.  Routing advice needs a channel that fails at least
+    `failure_ratio` times as often as the best.
+    """
     rows = gold.filter(F.col("merchant_id").isNotNull())
     failed = F.coalesce(F.trim(F.lower("payment_status"), F.lit(" ")) == FAILED_STATUS, F.lit(False))
 
@@ -30,7 +35,7 @@ def transaction_optimization(gold: DataFrame, min_rows: int = MIN_ROWS) -> DataF
     channel = per_channel.groupBy("merchant_id").agg(
         F.max(F.struct("n", F.col("payment_method").alias("ch"), "rate")).alias("busiest"),
         F.min(F.struct("rate", F.col("payment_method").alias("ch"), "n")).alias("best"),
-    ).filter((F.col("best.ch") != F.col("busiest.ch")) & (F.col("busiest.rate") >= F.col("best.rate") * 1.5)
+    ).filter((F.col("best.ch") != F.col("busiest.ch")) & (F.col("busiest.rate") >= F.col("best.rate") * failure_ratio)
              & (F.col("busiest.rate") > 0))
     routing = channel.select(
         "merchant_id", F.lit("routing").alias("area"),
@@ -45,7 +50,7 @@ def transaction_optimization(gold: DataFrame, min_rows: int = MIN_ROWS) -> DataF
         F.avg(F.when(F.col("promotion_amount") <= 0, F.col("final_amount"))).alias("without_promo"),
         F.count_if(F.col("promotion_amount") > 0).alias("promoted"),
         F.count(F.lit(1)).alias("n"),
-    ).filter((F.col("promoted") >= 5) & (F.col("n") >= min_rows))
+    ).filter((F.col("promoted") >= min_promoted) & (F.col("n") >= min_rows))
     promotions = promo.select(
         "merchant_id", F.lit("promotions").alias("area"),
         F.when(F.col("with_promo") > F.col("without_promo"), F.lit("extend promotions: they raise the ticket"))
