@@ -19,6 +19,8 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.mergeSchema": "false",
     "spark.ui.enabled": "false",
+    # Streaming jobs keep every transaction id seen; this store holds them on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -60,9 +62,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's executors.
 
-    Jobs that run Python on executors (workbook parsing, streaming state,
-    frequency sketches) call this once per application; it zips the package
-    and adds it with `addPyFile`, as `--py-files` would at submit time.
+    Jobs that run Python on executors (workbook parsing, streaming state)
+    call this once per application; it zips the package and adds it with `addPyFile`, as `--py-files` would at submit time.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:

@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from qrmart import schemas as S
+from qrmart.session import DEFAULT_CONF
 from qrmart.streaming.exports import export_line_stream, first_occurrence, read_batches, write_per_batch
 
 
@@ -42,8 +43,11 @@ def _land(spark, watch: str, wave: int, stamp: int):
 
 def test_first_occurrence_keeps_earliest_line_per_key(spark):
     watch, out, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("watch-", "out-", "ckpt-"))
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16", store: DEFAULT_CONF[store]}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         def run():
             stream = first_occurrence(export_line_stream(spark, watch), ["ma_gd"])
@@ -54,7 +58,8 @@ def test_first_occurrence_keeps_earliest_line_per_key(spark):
         _land(spark, watch, 2, 1_700_000_100)
         run()
     finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
     got = read_batches(spark, out)
     every = spark.read.parquet(watch).withColumn("_file", F.col("_metadata.file_path")).withColumn(
