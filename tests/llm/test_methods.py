@@ -162,6 +162,13 @@ def test_network_slopes_by_small_steps():
     assert total(trainer.flat) > total(start) + 5
 
 
+def test_network_keeps_its_size_and_updates_often():
+    assert recurrent.UNITS >= 16
+    trainer = recurrent.Trainer(recurrent.initial(np.ones(recurrent.SYMBOLS)))
+    trainer.learn([np.arange(recurrent.WINDOW, dtype=np.int16)] * 1024)
+    assert trainer.steps >= 8
+
+
 def test_likelihoods_are_exact_for_counts_and_better_on_unseen_texts(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
     training = docs.filter("doc_id % 5 <> 1")
