@@ -7,6 +7,7 @@ apart by their exact counts in the corpus, so every text gets a probability.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,6 +30,8 @@ SHARED = 256  # symbols for words without one of their own
 FREQUENT = 200_000  # words at most whose counts every task holds; the counts of others are joined
 HELD_WORDS = 400_000  # distinct words that a task counts at a time
 HELD_TOKENS = 3_000_000  # tokens that a task lays out at a time
+PART_TOKENS = 3_000_000  # tokens that a task learns from between two averages; enough to lay long texts side by side
+MOST_ROUNDS = 16
 SUMMING_TASKS = 16
 
 
@@ -131,24 +134,46 @@ class Reader:
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Parameters of the network after one pass over all of `docs` (text).
 
-    Every task goes through its own texts from the same start; the results are
-    averaged by the tokens they come from, in two steps, so the driver gets a
-    fixed number of small rows.
+    Texts are dealt by hash into parts of about PART_TOKENS, however they are
+    stored (copies that lie together go to different parts), and the parts into
+    rounds.  In a round every task goes through one part, from the average of
+    the round before.  Both the rounds and the parts
+    of a round grow with the corpus.  Results are averaged by the tokens they
+    come from, in two steps, so the driver gets a fixed number of small rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+    parts = max(1, round(vocabulary.tokens / PART_TOKENS))
+    rounds = min(MOST_ROUNDS, math.ceil(math.sqrt(parts)))
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(shared.value)
+        for batch in small_batches(batches):
+            symbols = [reader.read(text)[0].tobytes() for text in utf8(batch.column(0))]
+            copies: Counter[bytes] = Counter()
+            chosen = []
+            for text in symbols:
+                chosen.append(zlib.crc32(text, copies[text]) % parts)
+                copies[text] += 1
+            yield pa.RecordBatch.from_pydict({"part": pa.array(chosen, pa.int32()), "symbols": pa.array(symbols, pa.binary())})
+
+    texts = materialize(docs.select(F.col("text").cast("string")).mapInArrow(dealt, "part int, symbols binary"), "training-symbols")
+    network = initial(vocabulary.symbol_counts)
+    for n in range(rounds):
+        own = texts.filter(F.col("part") % rounds == n).select(F.floor(F.col("part") / rounds).cast("int").alias("task"), "symbols")
+        network = _train_round(own.repartitionById(len(range(n, parts, rounds)), "task").select("symbols"), network)
+    return network
+
+
+def _train_round(texts: DataFrame, network: np.ndarray) -> np.ndarray:
+    """The average of what `network` becomes in each partition of `texts` (symbols)."""
+    start = texts.sparkSession.sparkContext.broadcast(network)
     one = "seen long, weights binary"
 
     def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, trainer = Reader(shared.value), Trainer(initial(shared.value.symbol_counts))
-        texts, held = [], 0
-        for batch in small_batches(batches):
-            for text in utf8(batch.column(0)):
-                texts.append(reader.read(text)[0])
-                held += len(texts[-1])
-                if held > HELD_TOKENS:
-                    trainer.learn(texts)
-                    texts, held = [], 0
-        trainer.learn(texts)
+        trainer = Trainer(start.value)
+        # Sorted, as rows come in any order from other tasks.
+        trainer.learn([np.frombuffer(t, np.int16) for t in sorted(t for batch in batches for t in batch.column(0).to_pylist())])
         yield row(trainer.seen, trainer.flat.astype(np.float64) * trainer.seen)
 
     def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +187,9 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def row(seen: int, weights: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"seen": pa.array([seen], pa.int64()), "weights": pa.array([weights.tobytes()], pa.binary())})
 
-    parts = docs.select(F.col("text").cast("string")).mapInArrow(learned, one).repartition(SUMMING_TASKS).mapInArrow(added, one).collect()
-    seen = sum(p.seen for p in parts)
-    if not seen:
-        return initial(vocabulary.symbol_counts)
-    return (sum(np.frombuffer(p.weights) for p in parts) / seen).astype(np.float32)
+    sums = texts.mapInArrow(learned, one).repartition(SUMMING_TASKS).mapInArrow(added, one).collect()
+    seen = sum(s.seen for s in sums)
+    return (sum(np.frombuffer(s.weights) for s in sums) / seen).astype(np.float32) if seen else network
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:

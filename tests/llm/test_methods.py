@@ -9,8 +9,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from qrmart.llm import recurrent
+from qrmart.llm import language_model, recurrent
 from qrmart.llm.byte_bpe import SPLIT, Codec, model_bytes, read_ranks
 from qrmart.llm.components import connected_components
 from qrmart.llm.embeddings import near_duplicate_vectors
@@ -187,6 +188,19 @@ def test_likelihoods_are_exact_for_counts_and_better_on_unseen_texts(spark, medi
     assert unseen.score.sum() > unseen.base_score.sum()
 
 
+def test_likelihoods_hold_when_the_rows_lie_in_many_small_files(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 100_000)
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    sums = []
+    for files in (1, 50):
+        docs.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        with_files = spark.read.parquet(f"{tmp_path}/{files}").repartition(files)
+        found = score_texts(with_files, with_files.filter("doc_id % 5 <> 1")).filter("doc_id % 5 = 1")
+        sums.append(found.agg(F.sum("score"), F.sum("base_score")).first())
+    (one, base), (many, _) = sums
+    assert abs(many - one) < 0.01 * (one - base)
+
+
 def test_main_text_without_the_other_parts(spark):
     """Made-up pages of two hosts: one marks its article, one has only plain blocks around a fixed notice."""
     marked = ("<html><head><title>T</title><style>p{{}}</style></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div>"
