@@ -149,30 +149,59 @@ def aligned(a: list[list], b: list[list]) -> list[list]:
     return out if len(steps) == 1 else folded(out)
 
 
-def article_places(wrapper: list[list]) -> list[str]:
-    """The places of the wrapper that belong to the main text.
+def _aside(labels: list[list[str]]) -> bool:
+    return any(ASIDE_WORDS & {*x[1:]} for x in labels)
+
+
+def article_places(wrapper: list[list]) -> list[list[str]]:
+    """The places of the wrapper that can belong to the main text: of articles, of articles in named parts, around articles, other slots.
 
     Parts with the tag or the name of a menu, header, footer, sidebar, notice,
-    advert, form or comment section never do.  Of the rest, what stands in an
-    article or main element does; on hosts without one, all slots do, and not
-    the texts that at least three pages share.
+    advert, form or comment section never do.  What else stands in a main
+    element is around articles.  Slots don't include the texts that at least
+    three pages share.
     """
     found: dict[str, bool] = {}
     for places, text, _, _, pages in wrapper:
         for place in places:
             found[place] = found.get(place, False) or text is None or pages < 3
-    parts = {place: [label.split(".") for label in place.split("/")] for place in found}
-    body = [p for p, labels in parts.items() if not any(x[0] in ASIDE_TAGS or ASIDE_WORDS & {*x[1:]} for x in labels)]
-    main = [p for p in body if any(MAIN & {*x} for x in parts[p])]
-    return sorted(main or [p for p in body if found[p]])
-
-
-def main_text(html: str, places: set[str]) -> str:
-    """The text at the given places: references decoded, one line a block, white space in a block made one space."""
+    clear, held, around, slots = [], [], [], []
+    for place, slot in found.items():
+        labels = [label.split(".") for label in place.split("/")]
+        if any(x[0] in ASIDE_TAGS for x in labels) or _aside(labels):
+            continue
+        labels = [x for x in labels if x[0] not in ("html", "body")]
+        article = next((n for n, x in enumerate(labels) if x[0] == "article" or "articlebody" in x), None)
+        if article is not None:
+            above, own, below = labels[:article], labels[article], labels[article + 1 :]
+            names = [{w.rstrip("s") for x in part for w in ASIDE_WORDS & {*x[1:]}} for part in (above, [own])]
+            if not _aside(below) and not names[0] & names[1]:
+                (held if _aside([x for x in above if x[0] != "main"]) else clear).append(place)
+        elif not _aside([x for x in labels if x[0] != "main"]):
+            if any(MAIN & {*x} for x in labels):
+                around.append(place)
+            elif slot:
+                slots.append(place)
+    return [sorted(x) for x in (clear, held, around, slots)]
+
+
+def main_text(html: str, places: list[list[str]]) -> str:
+    """The page's main text: references decoded, one line a block, white space in a block made one space.
+
+    `places` are those of `article_places`.  Each page decides which of them
+    count, as a host can have pages with and without an article element.
+    """
+    clear, held, around, slots = map(frozenset, places)
+    pieces = list(text_places(html))
+    filled = {place for place, text, _ in pieces if unescape(text).strip()}
+    if filled & clear:
+        chosen = clear | around
+    else:
+        chosen = held | around if filled & (held | around) else slots
     blocks: list[list[str]] = []
     last = -1
-    for place, text, block in text_places(html):
-        if place in places:
+    for place, text, block in pieces:
+        if place in chosen:
             if block != last:
                 blocks.append([])
                 last = block
@@ -219,11 +248,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def described(done: list[tuple[str, list]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
             "host": pa.array([h for h, _ in done], pa.string()), "wrapper": pa.array([json.dumps(w) for _, w in done], pa.string()),
-            "places": pa.array([article_places(w) for _, w in done], pa.list_(pa.string())),
+            "places": pa.array([article_places(w) for _, w in done], pa.list_(pa.list_(pa.string()))),
         })
 
     partial = pages.select("host", "html").mapInArrow(first, "host string, wrapper string")
-    return partial.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(second, "host string, wrapper string, places array<string>")
+    return partial.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(second, "host string, wrapper string, places array<array<string>>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -240,7 +269,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [main_text(h or "", {*(p or ())}) for h, p in zip(batch["html"].to_pylist(), batch["places"].to_pylist())]
+            texts = [main_text(h or "", p or [[]] * 4) for h, p in zip(batch["html"].to_pylist(), batch["places"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     # Wrappers are stored, so Spark knows their size and sends them to the pages only if they are small.

@@ -211,3 +211,15 @@ def test_main_text_without_the_other_parts(spark):
     pages += [(n, f"http://b.com/{n}", plain.format(f"t{n}")) for n in range(6, 12)]
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {n: "\n".join([f"t{n}", f"First <b> t{n} line two", *["Extra"] * (n % 3)]) for n in range(6)} | {n: f"t{n} one\nt{n} two" for n in range(6, 12)}
+
+
+def page_texts(spark, pages):
+    rows = [(n, url, html) for n, (url, html) in enumerate(pages)]
+    return [r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_main_text_of_a_host_with_and_without_article_elements(spark):
+    """Made-up pages; those without a URL share a wrapper."""
+    article, post = "<body><nav>Menu</nav><article><p>story {0}</article>", "<body><div class=menu>Menu</div><div class=post><p>post {0}</div>"
+    pages = [(url, html.format(n)) for url in ("http://a.com/", None) for html in (article, post) for n in range(4)]
+    assert page_texts(spark, pages) == [f"{kind} {n}" for _ in range(2) for kind in ("story", "post") for n in range(4)]
