@@ -157,9 +157,12 @@ def article_places(wrapper: list[list]) -> list[list[str]]:
     """The places of the wrapper that can belong to the main text: of articles, of articles in named parts, around articles, other slots.
 
     Parts with the tag or the name of a menu, header, footer, sidebar, notice,
-    advert, form or comment section never do.  What else stands in a main
-    element is around articles.  Slots don't include the texts that at least
-    three pages share.
+    advert, form or comment section never do.  The names of the page's body and
+    of the article itself say nothing, as in `has-sidebar` or `comments-open`.
+    An article within an element with such a name is kept apart, and left out
+    if it repeats the name, as those in a list of comments do.  What else
+    stands in a main element is around articles.  Slots don't include the texts
+    that at least three pages share.
     """
     found: dict[str, bool] = {}
     for places, text, _, _, pages in wrapper:
@@ -168,7 +171,7 @@ def article_places(wrapper: list[list]) -> list[list[str]]:
     clear, held, around, slots = [], [], [], []
     for place, slot in found.items():
         labels = [label.split(".") for label in place.split("/")]
-        if any(x[0] in ASIDE_TAGS for x in labels) or _aside(labels):
+        if any(x[0] in ASIDE_TAGS for x in labels):
             continue
         labels = [x for x in labels if x[0] not in ("html", "body")]
         article = next((n for n, x in enumerate(labels) if x[0] == "article" or "articlebody" in x), None)

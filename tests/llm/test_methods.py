@@ -223,3 +223,16 @@ def test_main_text_of_a_host_with_and_without_article_elements(spark):
     article, post = "<body><nav>Menu</nav><article><p>story {0}</article>", "<body><div class=menu>Menu</div><div class=post><p>post {0}</div>"
     pages = [(url, html.format(n)) for url in ("http://a.com/", None) for html in (article, post) for n in range(4)]
     assert page_texts(spark, pages) == [f"{kind} {n}" for _ in range(2) for kind in ("story", "post") for n in range(4)]
+
+
+def test_main_text_in_elements_named_after_other_parts(spark):
+    """Made-up pages."""
+    comments = "<div id=comments><article class=comment><p>I agree</article></div>"
+    bodies = [
+        "<body class='has-sidebar'><article><p>story {0}</article>" + comments,
+        "<body><article class='post comments-open'><p>story {0}<div class=comments>I agree</div></article>" + comments,
+        "<body><main><div class='with-sidebar'><article><p>story {0}</article></div>" + comments + "</main>",
+        "<body class='has-sidebar'><div class=post><p>story {0}</div>",
+    ]
+    pages = [(f"http://{host}.com/", html.format(n)) for host, html in enumerate(bodies) for n in range(4)]
+    assert page_texts(spark, pages) == [f"story {n}" for _ in bodies for n in range(4)]
