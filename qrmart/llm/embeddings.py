@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ from qrmart.llm.components import connected_components
 from qrmart.session import ship_package
 from qrmart.sources.tables import materialize
 
-BLOCK = 1024  # rows compared with a leaf at a time
+BLOCK = 256  # rows compared with a leaf at a time
+LEAF_ROWS = 4096  # a leaf with more is compared as pairs of blocks of about so many rows, each pair by itself
 
 
 @dataclass
@@ -37,12 +39,13 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def grow_tree(sample: np.ndarray, leaf_rows: int, radius: float, random: np.random.Generator, numbers: list[int]) -> Split | int:
+def grow_tree(sample: np.ndarray, leaf_rows: int, radius: float, random: np.random.Generator, sizes: list[int]) -> Split | int:
     """Split at the median of a random projection until at most `leaf_rows` of the sample are left.
 
     Vectors so near the cut that a partner within `radius` could well be on
     the other side go both ways.  A set that such splits don't divide, because
-    it is tighter than the overlap, stays one leaf.
+    it is tighter than the overlap, stays one leaf.  Leaves are numbered by their
+    place in `sizes`, which gets the sampled rows of each.
     """
     if len(sample) > leaf_rows:
         for _ in range(4):
@@ -52,10 +55,10 @@ def grow_tree(sample: np.ndarray, leaf_rows: int, radius: float, random: np.rand
             cut, margin = float(np.median(seen)), 0.9 * radius / np.sqrt(sample.shape[1])
             left, right = seen <= cut + margin, seen >= cut - margin
             if max(left.sum(), right.sum()) <= 0.85 * len(sample):
-                below = (grow_tree(sample[side], leaf_rows, radius, random, numbers) for side in (left, right))
+                below = (grow_tree(sample[side], leaf_rows, radius, random, sizes) for side in (left, right))
                 return Split(direction, cut, margin, *below)
-    numbers[0] += 1
-    return numbers[0]
+    sizes.append(len(sample))
+    return len(sizes) - 1
 
 
 def leaves_of(tree: Split | int, rows: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray, int]]:
@@ -67,11 +70,26 @@ def leaves_of(tree: Split | int, rows: np.ndarray, places: np.ndarray) -> list[t
     return leaves_of(tree.left, rows[left], places[left]) + leaves_of(tree.right, rows[right], places[right])
 
 
-def compare_leaf(rows: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray], leaf: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root`, the lowest row of each row's group, after the groups of each `a` and `b` become one."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def compare_leaf(rows: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray], leaf: int, cosine: float, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """(links, root) of each row of a leaf: linked vectors counted here, and the first row that links lead to.
 
     Two rows that also share an earlier leaf are counted there, so over all
     leaves each link counts once.  `copies` weighs each row by its equal vectors.
+    With `first`, only the so many first rows are compared with the others.
+    Links are reduced to counts and groups as they are found, never kept.
     """
     n = len(rows)
     earlier = [x[x < leaf] for x in leaves]
@@ -80,24 +98,20 @@ def compare_leaf(rows: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray],
     shared[np.repeat(np.arange(n), [len(x) for x in earlier]), inverse] = 1
     shared = shared[:, shared.sum(axis=0) > 1]
     links, root = np.zeros(n, np.int64), np.arange(n)
-    near = []
-    for start in range(0, n, BLOCK):
-        close = rows[start : start + BLOCK] @ rows.T >= cosine
-        close[np.arange(len(close)), np.arange(start, start + len(close))] = False
+    for start in range(0, first or n, BLOCK):
+        end = min(start + BLOCK, first or n)
+        close = rows[start:end] @ rows[first:].T >= cosine
+        if not first:
+            close[np.arange(end - start), np.arange(start, end)] = False
         own, other = np.nonzero(close)
-        touched = np.unique(own)
-        near.append((own + start, other))
-        if len(touched):
-            elsewhere = shared[start + touched] @ shared.T > 0
-            links[start + touched] = (close[touched] & ~elsewhere) @ copies
-    own, other = (np.concatenate(x) for x in zip(*near)) if near else (root, root)
-    while True:
-        lower = root.copy()
-        np.minimum.at(lower, own, root[other])
-        lower = lower[lower]
-        if (lower == root).all():
-            return links, root
-        root = lower
+        if len(own):
+            touched = np.unique(own)
+            counted = close[touched] & ~(shared[start + touched] @ shared[first:].T > 0)
+            links[start + touched] += counted @ copies[first:]
+            if first:
+                links[first:] += copies[start + touched] @ counted
+            root = joined(root, own + start, other + first)
+    return links, root
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int = 4, leaf_rows: int = 512, sample_rows: int = 60_000) -> DataFrame:
@@ -114,7 +128,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
     entries in all; every entry then goes down each tree, near a cut both ways,
     and is compared within its leaves.  Leaves hold about `leaf_rows` entries as
     long as the sample is no smaller than 8 / `leaf_rows` of the table; choose
-    it accordingly.  Pairs just above the limit can be missed if all trees part
+    it accordingly.  A leaf of vectors too close to be divided is compared in
+    blocks, in many tasks; their work grows with the square of its distinct
+    vectors.  Pairs just above the limit can be missed if all trees part
     them, about once in a million pairs with four trees.
     """
     spark = vectors.sparkSession
@@ -133,12 +149,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
     total = entries.count()
     share = min(1.0, sample_rows / max(1, total))
     sample = entries.filter(F.pmod(F.xxhash64("k0"), F.lit(1 << 20)) < int(share * (1 << 20))).select("space", "embedding").toArrow()
-    radius, numbers, forest = float(np.sqrt(2 - 2 * cosine)), [0], {}
+    radius, sizes, forest = float(np.sqrt(2 - 2 * cosine)), [0], {}  # leaf 0 is for vectors unlike any sampled
     spaces = sample["space"].to_numpy()
     for space in np.unique(spaces):
         own = unit_rows(sample["embedding"].filter(pa.array(spaces == space)).combine_chunks())
         random = np.random.default_rng(abs(int(space)))
-        forest[int(space)] = [grow_tree(own, max(8, int(leaf_rows * share)), radius, random, numbers) for _ in range(trees if len(own) > leaf_rows * share else 1)]
+        forest[int(space)] = [grow_tree(own, max(8, int(leaf_rows * share)), radius, random, sizes) for _ in range(trees if len(own) > leaf_rows * share else 1)]
     shared = spark.sparkContext.broadcast(forest)  # no more nodes than sampled entries
 
     @F.pandas_udf("array<int>")
@@ -155,15 +171,26 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
         return pd.Series(reached)
 
     def compared(leaf: pa.Table) -> pa.Table:
+        low, high = leaf["low"][0].as_py(), leaf["high"][0].as_py()
+        if low != high:
+            leaf = leaf.sort_by("block")
+        first = pc.sum(pc.equal(leaf["block"], low)).as_py() if low != high else 0
         entry, copies = leaf["entry"].to_numpy(), leaf["copies"].to_numpy()
+        if low != high and first in (0, len(entry)):  # one of the blocks is empty
+            return pa.table({"entry": entry[:0], "other": entry[:0], "links": entry[:0]})
         rows = unit_rows(leaf["embedding"].combine_chunks())
-        links, root = compare_leaf(rows, copies, [np.array(x) for x in leaf["leaves"].to_pylist()], leaf["leaf"][0].as_py(), cosine)
+        links, root = compare_leaf(rows, copies, [np.array(x) for x in leaf["leaves"].to_pylist()], leaf["leaf"][0].as_py(), cosine, first)
         moved = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
         return pa.table({"entry": entry[moved], "other": entry[root[moved]], "links": links[moved]})
 
     placed = entries.select("entry", "copies", "space", "embedding", leaves("space", "embedding").alias("leaves"))
-    dealt = placed.select("*", F.explode("leaves").alias("leaf"))
-    found = materialize(dealt.groupBy("space", "leaf").applyInArrow(compared, "entry long, other long, links long"), "vector-links")
+    # Leaves that the trees could not divide, by the sample's share of them; every two of their blocks meet in one task.
+    large = [(leaf, math.ceil(size / share / LEAF_ROWS)) for leaf, size in enumerate(sizes) if size / share > LEAF_ROWS]
+    dealt = placed.select("*", F.explode("leaves").alias("leaf")).join(F.broadcast(spark.createDataFrame(large, "leaf int, blocks int")), "leaf", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("entry"), blocks).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")).drop("blocks", "with")
+    found = materialize(dealt.groupBy("space", "leaf", "low", "high").applyInArrow(compared, "entry long, other long, links long"), "vector-links")
     counts = found.groupBy("entry").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("entry").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "entry")
     named = entries.select("k0", "k1", "entry", "copies").join(counts, "entry", "left").join(groups, "entry", "left").withColumn("root", F.coalesce("root", "entry"))

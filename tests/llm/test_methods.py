@@ -6,12 +6,13 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qrmart.llm import language_model, recurrent
+from qrmart.llm import embeddings, language_model, recurrent
 from qrmart.llm.byte_bpe import SPLIT, Codec, model_bytes, read_ranks
 from qrmart.llm.components import connected_components
 from qrmart.llm.embeddings import near_duplicate_vectors
@@ -107,6 +108,24 @@ def test_vector_links_of_all_pairs(spark):
     assert (found.component_id == [least[n] for n in found.index]).mean() > 0.999
 
 
+def test_vectors_that_all_link_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF_ROWS", 100)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([1 + 0.01 * rng.standard_normal((700, 16)), rng.standard_normal((50, 16)) - 1])
+    rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), leaf_rows=64).toPandas().set_index("vec_id").sort_index()
+    assert (found.n_links[:700] == 699).all() and (found.component_id[:700] == 0).all() and (found.component_id[700:] >= 700).all()
+
+
+def test_links_of_a_dense_leaf_are_not_kept():
+    rows = np.ones((5000, 4)) / 2
+    tracemalloc.start()
+    links, root = embeddings.compare_leaf(rows, np.ones(5000, np.int64), [np.array([1])] * 5000, 1, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (links == 4999).all() and (root == 0).all() and peak < 200e6
+
+
 def test_best_fit_takes_the_fullest_compatible_bin():
     assert list(best_fit([(6, 1, 0), (5, 2, 0), (4, 1, 0), (4, 0, 0), (1, 2, 0), (1, 4, 1), (1, 8, 1)], 10)) == [0, 1, 1, 0, 2, 1, 2]
 
