@@ -13,6 +13,7 @@ from qrmart.llm.language_model import score_texts
 from qrmart.llm.packing import pack_documents, words_and_cluster
 from qrmart.llm.phrase_fingerprint import compare_with_next
 from qrmart.llm.quality import grade_documents, train_quality
+from qrmart.llm.repeated_passages import remove_repeats
 from qrmart.llm.simhash import near_duplicates
 from qrmart.llm.toxicity import score_toxicity, train_toxicity
 from qrmart.llm.url_rules import judge_urls
@@ -95,3 +96,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     scores = score_toxicity(docs, train_toxicity(docs.filter(_fold() != 0), labels))
     return scores.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that earlier documents hold."""
+    kept = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
