@@ -96,6 +96,11 @@ def _searched(bucket: pa.Table) -> tuple[np.ndarray, list[bytes]]:
     return ids.fill_null(0).to_numpy(), [t if known else b"" for t, known in zip(texts, ids.is_valid().to_pylist())]
 
 
+def _in_order(bucket: pa.Table) -> pa.Table:
+    """A bucket in the same order whenever it is read; rows may arrive in any."""
+    return bucket.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that sorts the values, where each distinct one begins in it, and how often each occurs."""
     order = np.argsort(values, kind="stable")
@@ -162,7 +167,7 @@ def _shared_keys(part: pa.Table) -> pa.Table:
 def _shared_pieces(texts: list[bytes], shared: pa.Table, length: int, gram: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct pieces of text under shared keys, their keys, and (text, place, piece) for all that occur.
 
-    Called again with the same arguments it gives the same numbers to the pieces.
+    Called again with the texts in the same order it gives the same numbers to the pieces.
     """
     wanted = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(k) for k in shared.column("keys").to_pylist() if k is not None)])
     large = np.frombuffer(b"".join(k for k in shared.column("large").to_pylist() if k is not None), bool)
@@ -196,7 +201,7 @@ _PIECES = "bucket long, shard long, numbers binary, sizes binary, text binary, l
 def _sent_pieces(length: int, gram: int, shards: int):
     def run(key: tuple, bucket: pa.Table, shared: pa.Table) -> pa.Table:
         """A bucket's distinct pieces for each shard, with the smallest and largest id that hold them."""
-        ids, texts = _searched(bucket)
+        ids, texts = _searched(_in_order(bucket))
         pieces, homes, (rows, _, numbers) = _shared_pieces(texts, shared, length, gram)
         order, begins, _ = _groups(numbers)
         low, high = (f.reduceat(ids[rows[order]], begins) if len(begins) else begins for f in (np.minimum, np.maximum))
@@ -272,6 +277,7 @@ _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 def _cut_texts(length: int, gram: int):
     def run(bucket: pa.Table, answers: pa.Table) -> pa.Table:
         """The texts of a bucket without what smaller documents hold."""
+        bucket = _in_order(bucket)
         ids, texts = _searched(bucket)
         read = lambda name, kind: np.frombuffer(b"".join(v for v in answers.column(name).to_pylist() if v is not None), kind)
         _, _, (rows, at, numbers) = _shared_pieces(texts, answers, length, gram)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from qrmart.llm import repeated_passages
@@ -69,3 +70,10 @@ def test_odd_rows(spark):
     left = sorted(((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found))
     assert left == [(0, passage), (1, ""), (2, passage), (2, passage), (3, "!")]
     assert remove_repeats(spark.createDataFrame([], kind)).collect() == []
+
+
+def test_buckets_read_in_any_order(documents):
+    """A bucket's texts come from several tasks, so a second read may give them in another order."""
+    table = pa.table({"doc_id": [n for n, _ in documents], "text": [text for _, text in documents]})
+    mixed = table.take(pa.array(np.random.default_rng(1).permutation(len(table))))
+    assert repeated_passages._in_order(mixed).equals(repeated_passages._in_order(table))
