@@ -213,7 +213,7 @@ def _sent_pieces(length: int, gram: int, shards: int):
         return pa.table({
             "bucket": np.full(len(chosen), key[0].as_py()), "shard": shard[order[begins]],
             "numbers": packed(np.arange(len(pieces), dtype=np.int32)), "sizes": packed(sizes),
-            "text": pa.array([b"".join([pieces[n] for n in c]) for c in chosen], pa.binary()),
+            "text": pa.array([pa.compress(b"".join([pieces[n] for n in c]), "zstd", asbytes=True) for c in chosen], pa.binary()),
             "low": packed(low), "high": packed(high),
         })
 
@@ -227,7 +227,9 @@ def _first_holders(length: int):
     def run(shard: pa.Table) -> pa.Table:
         """For each piece its windows that several documents hold, with the smallest id among these documents."""
         read = lambda name, kind: np.frombuffer(b"".join(shard.column(name).to_pylist()), kind)
-        text, sizes = b"".join(shard.column("text").to_pylist()), read("sizes", np.int32).astype(np.int64)
+        sizes = read("sizes", np.int32).astype(np.int64)
+        text = b"".join(pa.decompress(text, int(np.frombuffer(size, np.int32).sum()), "zstd", asbytes=True)
+                        for text, size in zip(shard.column("text").to_pylist(), shard.column("sizes").to_pylist()))
         ends = np.cumsum(sizes)
         known: dict[bytes, int] = {}
         distinct = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip((ends - sizes).tolist(), ends.tolist())])
