@@ -9,11 +9,13 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qrmart.plans import advice, behaviour, identity, kpi, lines, models, publish, quality, serving, sketches
+from qrmart.plans import advice, behaviour, changes, fraud_network, identity, kpi, lines, models, publish, quality, serving, sketches
 from qrmart.plans.bronze import reject_reason_summary, rejected_lines
 from qrmart.plans.model import FRAUD_TABLE, LINES_TABLE, MCC_TABLE, REGISTRY_TABLE, PaymentModel, read_table
 from qrmart.sources import tables as TB
+from qrmart.sources.versions import VersionedTable
 
 
 _BUILDS: dict[tuple, PaymentModel] = {}
@@ -430,3 +432,25 @@ def churn_prediction(spark, folder):
 
 def transaction_optimization(spark, folder):
     return advice.transaction_optimization(model(spark, folder).gold)
+
+
+# ---------------------------------------------------------------- merchants over time, fraud network
+
+def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in the money collected for every merchant on each export day, with later corrections."""
+    return changes.merchant_settlement(model(spark, folder).bronze_lines)
+
+
+def merchant_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Display names of every merchant with the time each was in use, replacing the stored history."""
+    history = changes.merchant_history(model(spark, folder).bronze_lines)
+    stored = VersionedTable(spark, TB.work_folder(spark, "merchant-history"), history.schema)
+    stored.replace(history, F.lit("all"))
+    return stored.read()
+
+
+def fraud_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Closeness of users and merchants to confirmed fraud; walk-in payments name nobody and are left out."""
+    payments = model(spark, folder).silver.filter("so_dien_thoai is not null or so_tai_khoan is not null")
+    confirmed = read_table(spark, folder, FRAUD_TABLE).filter("is_fraud").select(F.col("ma_gd").try_cast("bigint").alias("ma_gd"))
+    return fraud_network.fraud_closeness(payments.select("ma_gd", "user_id", "merchant_id"), confirmed)
