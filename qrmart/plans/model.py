@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import datetime
 from functools import cached_property
 
@@ -66,6 +67,12 @@ class PaymentModel:
             **kwargs,
         )
 
+    def keeping(self, **tables: DataFrame) -> PaymentModel:
+        """The same model with these tables in place of its own; what depends on them is built from them."""
+        other = copy(self)
+        other.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("silver", "merchants", "categories", "gold")} | tables
+        return other
+
     @cached_property
     def spread_lines(self) -> DataFrame:
         """The export lines, spread over the cluster when the input has too few splits.
