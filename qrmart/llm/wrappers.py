@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
@@ -33,7 +34,7 @@ MARKUP = re.compile(
     r"|<[a-zA-Z/!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split()
@@ -49,14 +50,33 @@ ASIDE_WORDS = frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice notices alert pagination popup promo promotion related "
     "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Blocks of text; their ids are often made from the text itself, as in `related-work`, and name no page part.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre figure figcaption caption td th".split())
+#: What a form holds only if it wraps the whole page.
+PAGE_TAGS = frozenset("header nav main article footer aside h1".split())
+LONGEST_PLACE = 2000  # characters; blocks nested deeper than that share the place of the last one named
 LONGEST_GROUP = 4  # places in a repeated group
 HELD_HOSTS = 20_000  # hosts whose wrappers a task holds at a time
 
 
+def _names(attributes: str, tag: str) -> list[str]:
+    """Class, role and id names in a tag; ids only of elements that hold other blocks."""
+    if "=" not in attributes:
+        return []
+    found = ((m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMED.finditer(attributes))
+    return [value for kind, value in found if kind != "id" or not (tag in TEXT_TAGS or tag in INLINE)]
+
+
 def text_places(html: str) -> Iterator[tuple[str, str, int]]:
     """(place, raw text, block number) of every piece of text; the place names the open blocks and their roles."""
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str]] = []  # open elements with their places
+    open_tags: Counter[str] = Counter()
     place, block, end = "", 0, 0
+
+    def close(n: int) -> None:
+        open_tags.subtract(tag for tag, _ in stack[n:])
+        del stack[n:]
+
     for tag in MARKUP.finditer(html):
         if tag.start() > end:
             yield place, html[end : tag.start()], block
@@ -72,22 +92,30 @@ def text_places(html: str) -> Iterator[tuple[str, str, int]]:
         inline = name in INLINE
         block += not inline
         if tag[2]:
-            for n in range(len(stack) - 1, -1, -1):
+            for n in range(len(stack) - 1, -1, -1) if open_tags[name] else ():
                 if stack[n][0] == name:
-                    del stack[n:]
+                    close(n)
                     break
                 if inline and stack[n][0] not in INLINE:
                     break
         else:
-            if not inline:
+            ended = ("p", *ENDS.get(name, ()))
+            if not inline and any(open_tags[t] for t in ended):
                 for n in range(len(stack) - 1, -1, -1):
-                    if stack[n][0] == "p" or stack[n][0] in ENDS.get(name, ()):
-                        del stack[n:]
+                    if stack[n][0] in ended:
+                        close(n)
+                        if not any(open_tags[t] for t in ended):
+                            break
                     elif stack[n][0] in HOLDERS:
                         break
-            words = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMED.findall(tag[4])).lower()) if "=" in tag[4] else []
-            stack.append((name, "" if inline and not ASIDE_WORDS & {*words} else ".".join([name, *words])))
-        place = "/".join([label for _, label in stack if label])
+            words = re.findall(r"[a-z]+", " ".join(_names(tag[4], name)).lower())
+            above = stack[-1][1] if stack else ""
+            if (inline and not ASIDE_WORDS & {*words}) or len(above) > LONGEST_PLACE:
+                stack.append((name, above))
+            else:
+                stack.append((name, f"{above}/{'.'.join([name, *words])}".lstrip("/")))
+            open_tags[name] += 1
+        place = stack[-1][1] if stack else ""
     if end < len(html):
         yield place, html[end:], block
 
@@ -154,7 +182,7 @@ def _aside(labels: list[list[str]]) -> bool:
 
 
 def article_places(wrapper: list[list]) -> list[list[str]]:
-    """The places of the wrapper that can belong to the main text: of articles, of articles in named parts, around articles, other slots.
+    """The places of the wrapper that can belong to the main text: of articles, of articles in named parts, around articles, other slots, other fixed text.
 
     Parts with the tag or the name of a menu, header, footer, sidebar, notice,
     advert, form or comment section never do.  The names of the page's body and
@@ -162,15 +190,23 @@ def article_places(wrapper: list[list]) -> list[list[str]]:
     An article within an element with such a name is kept apart, and left out
     if it repeats the name, as those in a list of comments do.  What else
     stands in a main element is around articles.  Slots don't include the texts
-    that at least three pages share.
+    that at least three pages share; these are given last, as all text of equal
+    pages is such.  A form that holds a header, menu, article or main heading
+    wraps the page and does not count as a form.
     """
     found: dict[str, bool] = {}
     for places, text, _, _, pages in wrapper:
         for place in places:
             found[place] = found.get(place, False) or text is None or pages < 3
-    clear, held, around, slots = [], [], [], []
+    clear, held, around, slots, fixed = [], [], [], [], []
+    wrapping = set()
+    for place in found:
+        parts = place.split("/")
+        tags = [part.split(".")[0] for part in parts]
+        wrapping |= {tuple(parts[: n + 1]) for n, tag in enumerate(tags) if tag == "form" and PAGE_TAGS & {*tags[n + 1 :]}}
     for place, slot in found.items():
-        labels = [label.split(".") for label in place.split("/")]
+        parts = place.split("/")
+        labels = [label.split(".") for n, label in enumerate(parts) if not label.startswith("form") or tuple(parts[: n + 1]) not in wrapping]
         if any(x[0] in ASIDE_TAGS for x in labels):
             continue
         labels = [x for x in labels if x[0] not in ("html", "body")]
@@ -183,9 +219,9 @@ def article_places(wrapper: list[list]) -> list[list[str]]:
         elif not _aside([x for x in labels if x[0] != "main"]):
             if any(MAIN & {*x} for x in labels):
                 around.append(place)
-            elif slot:
-                slots.append(place)
-    return [sorted(x) for x in (clear, held, around, slots)]
+            else:
+                (slots if slot else fixed).append(place)
+    return [sorted(x) for x in (clear, held, around, slots, fixed)]
 
 
 def main_text(html: str, places: list[list[str]]) -> str:
@@ -194,13 +230,13 @@ def main_text(html: str, places: list[list[str]]) -> str:
     `places` are those of `article_places`.  Each page decides which of them
     count, as a host can have pages with and without an article element.
     """
-    clear, held, around, slots = map(frozenset, places)
+    clear, held, around, slots, fixed = map(frozenset, places)
     pieces = list(text_places(html))
     filled = {place for place, text, _ in pieces if unescape(text).strip()}
     if filled & clear:
         chosen = clear | around
     else:
-        chosen = held | around if filled & (held | around) else slots
+        chosen = next((some for some in (held | around, slots) if filled & some), fixed)
     blocks: list[list[str]] = []
     last = -1
     for place, text, block in pieces:
@@ -272,7 +308,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [main_text(h or "", p or [[]] * 4) for h, p in zip(batch["html"].to_pylist(), batch["places"].to_pylist())]
+            texts = [main_text(h or "", p or [[]] * 5) for h, p in zip(batch["html"].to_pylist(), batch["places"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     # Wrappers are stored, so Spark knows their size and sends them to the pages only if they are small.
