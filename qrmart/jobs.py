@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qrmart.plans import advice, behaviour, changes, fraud_network, identity, kpi, lines, models, publish, quality, serving, sketches
+from qrmart.plans import advice, behaviour, changes, executive, fraud_network, identity, kpi, lines, models, privacy, publish, quality, serving, sketches
 from qrmart.plans.bronze import reject_reason_summary, rejected_lines
 from qrmart.plans.model import FRAUD_TABLE, LINES_TABLE, MCC_TABLE, REGISTRY_TABLE, PaymentModel, read_table
 from qrmart.sources import tables as TB
@@ -454,3 +454,20 @@ def fraud_closeness(spark: SparkSession, folder: str) -> DataFrame:
     payments = model(spark, folder).silver.filter("so_dien_thoai is not null or so_tai_khoan is not null")
     confirmed = read_table(spark, folder, FRAUD_TABLE).filter("is_fraud").select(F.col("ma_gd").try_cast("bigint").alias("ma_gd"))
     return fraud_network.fraud_closeness(payments.select("ma_gd", "user_id", "merchant_id"), confirmed)
+
+
+# ---------------------------------------------------------------- management, privacy
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures per month, quarter, year and for all time."""
+    return executive.executive_summary(model(spark, folder).gold)
+
+
+def customers_without_inactive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store customers, bronze, silver and gold, and remove from all the personal data of people inactive for a year; the customers."""
+    m = model(spark, folder)
+    layers = {"customers": m.customers, "bronze": m.bronze, "silver": m.silver, "gold": m.gold}
+    stored = privacy.StoredPayments(spark, TB.work_folder(spark, "payments"), {name: df.schema for name, df in layers.items()})
+    stored.store(**layers)
+    stored.anonymise()
+    return stored.read("customers").drop("created_date", "updated_date")

@@ -129,3 +129,16 @@ def backfill_merchant_mcc(merchants: DataFrame, silver: DataFrame) -> DataFrame:
     return merchants.join(codes, merchants["merchant_id"] == codes["_mid"], "left").select(
         "merchant_id", "mid", "ten_merchant", "merchant_name", "mcc_noi_dia", "mcc_quoc_te"
     )
+
+
+def backfill_issuer_name(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """The fact with missing issuer names taken from the customer record that each row's user id points to.
+
+    Only rows without an issuer id change, and only where the customer has an
+    issuer; the id stays NULL.  All other rows skip the join, so they are not
+    shuffled.
+    """
+    named = customers.filter("don_vi_tt is not null").select(F.col("user_id").alias("_id"), F.col("don_vi_tt").alias("_issuer"))
+    unnamed = silver.filter("issuer_id is null").join(named, F.col("user_id") == F.col("_id"), "left")
+    filled = unnamed.withColumn("don_vi_tt", F.coalesce("_issuer", "don_vi_tt")).select(*silver.columns)
+    return silver.filter("issuer_id is not null").unionByName(filled)

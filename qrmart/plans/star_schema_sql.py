@@ -486,9 +486,27 @@ REPORTS: dict[str, str] = {
                min(source_file) AS first_source_file, max(source_file) AS last_source_file,
                count(DISTINCT ({_COMPARED},)) = 1 AS identical
         FROM bronze_lines GROUP BY ma_gd HAVING count(*) > 1""",
+    "executive_summary": """
+        SELECT p.* EXCLUDE (months), p.total_final_amount / nullif(CAST(q.total_final_amount AS DOUBLE), 0) - 1 AS amount_growth
+        FROM periods p LEFT JOIN periods q
+          ON q.period_type = p.period_type AND q.period_start = p.period_start - to_months(p.months)""",
+}
+
+# Steps that one report adds to the chain.
+REPORT_CTES = {
+    "executive_summary": """, periods AS (
+        SELECT period_type, months, CASE WHEN months > 0 THEN CAST(date_trunc(unit, payment_date) AS DATE) END AS period_start,
+               count(*) AS transactions,
+               count(*) FILTER (WHERE lower(payment_status) IN ('thành công', 'thanh cong')) / count(*) AS success_rate,
+               sum(final_amount) AS total_final_amount, sum(promotion_amount) AS total_promotion_amount,
+               count(DISTINCT user_id) AS active_users, count(DISTINCT merchant_id) AS active_merchants,
+               count(DISTINCT user_id) FILTER (WHERE months = 0 OR date_trunc(unit, first_date) = date_trunc(unit, payment_date)) AS new_users
+        FROM (SELECT *, min(payment_date) OVER (PARTITION BY user_id) AS first_date FROM gold),
+             (VALUES ('month', 1, 'month'), ('quarter', 3, 'quarter'), ('year', 12, 'year'), ('all', 0, 'year')) AS kinds (period_type, months, unit)
+        GROUP BY 1, 2, 3)""",
 }
 
 
 def statement(name: str) -> str:
     """The full SQL text of one report: the chain plus its final statement."""
-    return STAR_SCHEMA_CTES + REPORTS[name]
+    return STAR_SCHEMA_CTES + REPORT_CTES.get(name, "") + REPORTS[name]
