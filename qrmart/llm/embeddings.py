@@ -17,20 +17,33 @@ from qrmart.session import ship_package
 from qrmart.sources.tables import materialize
 
 BLOCK = 256  # rows compared with a leaf at a time
+LEAST_SAMPLED = 16  # sampled entries of a leaf that may still be divided no further
+DIRECTIONS = 64  # of each tree
+OVERLAPS = (0.1, 0.2, 0.4, 0.6, 0.9)  # tried margins, as shares of the usual distance of partners
+PROBES = 2000  # sampled vectors by which the overlap is chosen
+MOST_TREES = 100  # ends the search where vectors cannot be told apart by projections
 LEAF_ROWS = 4096  # a leaf with more is compared as pairs of blocks of about so many rows, each pair by itself
 
 
 @dataclass
 class Split:
-    """One node: vectors go left or right of `cut` on the projection, those within `margin` both ways."""
+    """One node: vectors go left or right of `cut` on a projection, those within the tree's margin both ways."""
 
-    direction: np.ndarray
+    projection: int
     cut: float
-    margin: float
     left: Split | int
     right: Split | int
 
 
+@dataclass
+class Tree:
+    """Nodes share a few directions, so a tree's size hardly depends on the length of the vectors."""
+
+    directions: np.ndarray
+    margin: float
+    root: Split | int
+
+
 def unit_rows(column: pa.Array) -> np.ndarray:
     """The vectors of a list column, all of one length, scaled to length 1."""
     flat = np.asarray(pc.list_flatten(column).to_numpy(zero_copy_only=False), np.float64)
@@ -39,35 +52,82 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def grow_tree(sample: np.ndarray, leaf_rows: int, radius: float, random: np.random.Generator, sizes: list[int]) -> Split | int:
+def grow_tree(sample: np.ndarray, leaf_rows: int, margin: float, random: np.random.Generator, sizes: list[int]) -> Tree:
     """Split at the median of a random projection until at most `leaf_rows` of the sample are left.
 
-    Vectors so near the cut that a partner within `radius` could well be on
-    the other side go both ways.  A set that such splits don't divide, because
-    it is tighter than the overlap, stays one leaf.  Leaves are numbered by their
-    place in `sizes`, which gets the sampled rows of each.
+    A set that such splits don't divide, because it is tighter than the
+    overlap, stays one leaf.  Leaves are numbered by their place in `sizes`,
+    which gets the sampled rows of each.
     """
-    if len(sample) > leaf_rows:
-        for _ in range(4):
-            direction = random.standard_normal(sample.shape[1])
-            direction /= np.linalg.norm(direction)
-            seen = sample @ direction
-            cut, margin = float(np.median(seen)), 0.9 * radius / np.sqrt(sample.shape[1])
-            left, right = seen <= cut + margin, seen >= cut - margin
-            if max(left.sum(), right.sum()) <= 0.85 * len(sample):
-                below = (grow_tree(sample[side], leaf_rows, radius, random, sizes) for side in (left, right))
-                return Split(direction, cut, margin, *below)
-    sizes.append(len(sample))
-    return len(sizes) - 1
-
-
-def leaves_of(tree: Split | int, rows: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    directions = random.standard_normal((DIRECTIONS, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+
+    seen = directions @ sample.T
+
+    def grow(own: np.ndarray, depth: int) -> Split | int:
+        if len(own) > leaf_rows:
+            for projection in range(depth, depth + 4):
+                projection %= DIRECTIONS
+                value = seen[projection, own]
+                cut = float(np.median(value))
+                left, right = own[value <= cut + margin], own[value >= cut - margin]
+                if max(len(left), len(right)) <= 0.85 * len(own):
+                    return Split(projection, cut, grow(left, projection + 1), grow(right, projection + 1))
+        sizes.append(len(own))
+        return len(sizes) - 1
+
+    return Tree(directions, margin, grow(np.arange(len(sample)), 0))
+
+
+def leaves_of(tree: Tree, rows: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """(rows' places, leaf) for every leaf that any of the rows reach."""
-    if isinstance(tree, int):
-        return [(places, tree)] if len(places) else []
-    seen = rows @ tree.direction
-    left, right = seen <= tree.cut + tree.margin, seen >= tree.cut - tree.margin
-    return leaves_of(tree.left, rows[left], places[left]) + leaves_of(tree.right, rows[right], places[right])
+    seen, found = rows @ tree.directions.T, []
+    below = [(tree.root, np.arange(len(rows)))]
+    while below:
+        node, own = below.pop()
+        if not len(own):
+            continue
+        if isinstance(node, int):
+            found.append((places[own], node))
+            continue
+        value = seen[own, node.projection]
+        below += [(node.left, own[value <= node.cut + tree.margin]), (node.right, own[value >= node.cut - tree.margin])]
+    return found
+
+
+def meetings(tree: Tree, rows: np.ndarray, partners: np.ndarray) -> tuple[float, float]:
+    """(share of the rows that share a leaf with their partner, leaves reached by each row)."""
+    places = np.arange(len(rows))
+    own, other = ([leaf * len(rows) + place for place, leaf in leaves_of(tree, r, places)] for r in (rows, partners))
+    own, other = np.concatenate(own), np.concatenate(other)
+    return len(np.unique(np.intersect1d(own, other) % len(rows))) / len(rows), len(own) / len(rows)
+
+
+def grow_forest(sample: np.ndarray, leaf_rows: int, cosine: float, missed: float, random: np.random.Generator, sizes: list[int]) -> list[Tree]:
+    """Trees that together part at most the share `missed` of pairs right at `cosine`, with few copies of each vector.
+
+    Wide overlaps lose few pairs but copy vectors at every level, narrow ones
+    need more trees.  Which is cheaper depends on how deep the trees are, so
+    both are measured: sampled vectors get a partner at just that cosine, and
+    the overlap with the fewest copies for the wanted share is taken.
+    """
+    rows = sample[random.permutation(len(sample))[:PROBES]]
+    away = random.standard_normal(rows.shape)
+    away -= (away * rows).sum(axis=1, keepdims=True) * rows
+    partners = cosine * rows + np.sqrt(1 - cosine**2) * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    reach = np.sqrt((2 - 2 * cosine) / sample.shape[1])  # usual distance of partners on a projection
+    best = (np.inf, 0.0)
+    for overlap in OVERLAPS:
+        met, copies = meetings(grow_tree(sample, leaf_rows, overlap * reach, random, []), rows, partners)
+        trees = 1 if met == 1 else np.inf if met == 0 else max(1, np.log(missed) / np.log(1 - met))
+        if trees * copies > 1.2 * best[0]:
+            break
+        best = min(best, (trees * copies, overlap))
+    forest, parted = [], 1.0
+    while parted > missed and len(forest) < MOST_TREES:
+        forest.append(grow_tree(sample, leaf_rows, best[1] * reach, random, sizes))
+        parted *= 1 - meetings(forest[-1], rows, partners)[0]
+    return forest
 
 
 def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -114,7 +174,7 @@ def compare_leaf(rows: np.ndarray, copies: np.ndarray, leaves: list[np.ndarray],
     return links, root
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int = 4, leaf_rows: int = 512, sample_rows: int = 60_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, missed: float = 1e-4, leaf_rows: int = 512, sample_rows: int = 60_000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `vectors` (vec_id, embedding, label).
 
     Vectors link when they have the same label and dimension and their cosine,
@@ -124,14 +184,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
     empty, zero or hold a null or non-finite number, link with nothing.
 
     Equal vectors are one entry of the search that counts as many times.  For
-    each label `trees` trees are grown on a sample of about `sample_rows`
-    entries in all; every entry then goes down each tree, near a cut both ways,
-    and is compared within its leaves.  Leaves hold about `leaf_rows` entries as
-    long as the sample is no smaller than 8 / `leaf_rows` of the table; choose
+    each label trees are grown on a sample of about `sample_rows` entries in
+    all, as many as it takes for at most the share `missed` of pairs right at
+    the limit to be parted by all of them (see `grow_forest`); every entry then
+    goes down each tree, near a cut both ways, and is compared within its leaves.  Leaves hold about `leaf_rows` entries as
+    long as the sample is no smaller than 16 / `leaf_rows` of the table; choose
     it accordingly.  A leaf of vectors too close to be divided is compared in
     blocks, in many tasks; their work grows with the square of its distinct
-    vectors.  Pairs just above the limit can be missed if all trees part
-    them, about once in a million pairs with four trees.
+    vectors.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -149,13 +209,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
     total = entries.count()
     share = min(1.0, sample_rows / max(1, total))
     sample = entries.filter(F.pmod(F.xxhash64("k0"), F.lit(1 << 20)) < int(share * (1 << 20))).select("space", "embedding").toArrow()
-    radius, sizes, forest = float(np.sqrt(2 - 2 * cosine)), [0], {}  # leaf 0 is for vectors unlike any sampled
+    sizes, forest = [0], {}  # leaf 0 is for vectors unlike any sampled
     spaces = sample["space"].to_numpy()
     for space in np.unique(spaces):
         own = unit_rows(sample["embedding"].filter(pa.array(spaces == space)).combine_chunks())
         random = np.random.default_rng(abs(int(space)))
-        forest[int(space)] = [grow_tree(own, max(8, int(leaf_rows * share)), radius, random, sizes) for _ in range(trees if len(own) > leaf_rows * share else 1)]
-    shared = spark.sparkContext.broadcast(forest)  # no more nodes than sampled entries
+        forest[int(space)] = grow_forest(own, max(LEAST_SAMPLED, int(leaf_rows * share)), cosine, missed, random, sizes)
+    shared = spark.sparkContext.broadcast(forest)
 
     @F.pandas_udf("array<int>")
     def leaves(space: pd.Series, embedding: pd.Series) -> pd.Series:
@@ -164,7 +224,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, trees: int
             own = np.stack(embedding.to_numpy()[places]).astype(np.float64)
             own /= np.abs(own).max(axis=1, keepdims=True)
             own /= np.linalg.norm(own, axis=1, keepdims=True)
-            for tree in shared.value.get(int(key), [0]):
+            for tree in shared.value.get(int(key), [Tree(np.zeros((1, own.shape[1])), 0.0, 0)]):
                 for members, leaf in leaves_of(tree, own, places):
                     for place in members.tolist():
                         reached[place].append(leaf)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import pickle
 import random
 import tracemalloc
 
@@ -117,6 +118,20 @@ def test_vectors_that_all_link_are_compared_in_blocks(spark, monkeypatch):
     assert (found.n_links[:700] == 699).all() and (found.component_id[:700] == 0).all() and (found.component_id[700:] >= 700).all()
 
 
+def test_deep_forests_copy_vectors_few_times():
+    """20,000 sampled vectors in leaves of 16, as a table of millions would have."""
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    sample, sizes = unit(rng.standard_normal((20_000, 48))), [0]
+    forest = embeddings.grow_forest(sample, 16, 0.93, 1e-3, np.random.default_rng(9), sizes)
+    rows = unit(rng.standard_normal((2000, 48)))  # not sampled
+    away = rng.standard_normal(rows.shape)
+    partners = 0.93 * rows + np.sqrt(1 - 0.93**2) * unit(away - (away * rows).sum(axis=1, keepdims=True) * rows)
+    shares, copies = zip(*(embeddings.meetings(tree, rows, partners) for tree in forest))
+    assert np.prod(1 - np.array(shares)) < 0.005 and sum(copies) < 60
+    assert len(pickle.dumps(forest)) < 20e6
+
+
 def test_links_of_a_dense_leaf_are_not_kept():
     rows = np.ones((5000, 4)) / 2
     tracemalloc.start()
