@@ -31,7 +31,6 @@ FREQUENT = 200_000  # words at most whose counts every task holds; the counts of
 HELD_WORDS = 400_000  # distinct words that a task counts at a time
 HELD_TOKENS = 3_000_000  # tokens that a task lays out at a time
 PART_TOKENS = 3_000_000  # tokens that a task learns from between two averages; enough to lay long texts side by side
-MOST_ROUNDS = 16
 SUMMING_TASKS = 16
 
 
@@ -135,8 +134,8 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Parameters of the network after one pass over all of `docs` (text).
 
     Texts are dealt by hash into parts of about PART_TOKENS, however they are
-    stored (copies that lie together go to different parts), and the parts into
-    rounds.  In a round every task goes through one part, from the average of
+    stored, and the parts into rounds.  Copies of a text go to different parts:
+    by their doc_id where `docs` has one, else as far as they lie together.  In a round every task goes through one part, from the average of
     the round before.  Both the rounds and the parts
     of a round grow with the corpus.  Results are averaged by the tokens they
     come from, in two steps, so the driver gets a fixed number of small rows.
@@ -144,20 +143,21 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     parts = max(1, round(vocabulary.tokens / PART_TOKENS))
-    rounds = min(MOST_ROUNDS, math.ceil(math.sqrt(parts)))
+    rounds = math.ceil(math.sqrt(parts))
 
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(shared.value)
         for batch in small_batches(batches):
             symbols = [reader.read(text)[0].tobytes() for text in utf8(batch.column(0))]
-            copies: Counter[bytes] = Counter()
+            copies: Counter[tuple[bytes, int]] = Counter()
             chosen = []
-            for text in symbols:
-                chosen.append(zlib.crc32(text, copies[text]) % parts)
+            for text in zip(symbols, batch.column(1).to_pylist()):
+                chosen.append(zlib.crc32(b"%d %d" % (text[1], copies[text]), zlib.crc32(text[0])) % parts)
                 copies[text] += 1
             yield pa.RecordBatch.from_pydict({"part": pa.array(chosen, pa.int32()), "symbols": pa.array(symbols, pa.binary())})
 
-    texts = materialize(docs.select(F.col("text").cast("string")).mapInArrow(dealt, "part int, symbols binary"), "training-symbols")
+    document = F.xxhash64("doc_id") if "doc_id" in docs.columns else F.lit(0).cast("long")
+    texts = materialize(docs.select(F.col("text").cast("string"), document.alias("document")).mapInArrow(dealt, "part int, symbols binary"), "training-symbols")
     network = initial(vocabulary.symbol_counts)
     for n in range(rounds):
         own = texts.filter(F.col("part") % rounds == n).select(F.floor(F.col("part") / rounds).cast("int").alias("task"), "symbols")
