@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from qrmart import schemas as S
 from qrmart.session import DEFAULT_CONF
-from qrmart.streaming.exports import export_line_stream, first_occurrence, read_batches, write_per_batch
+from qrmart.streaming.exports import _first_rows, export_line_stream, first_occurrence, read_batches, write_per_batch
 
 
 def _lines(spark, wave: int, n: int):
@@ -75,3 +76,10 @@ def test_first_occurrence_keeps_earliest_line_per_key(spark):
     assert ("100000000001", "1-1") in got_keyed
     got_null = sorted(r["stt"] for r in got.filter(F.col("ma_gd").isNull()).collect())
     assert got_null == sorted(r["stt"] for r in every.filter(F.col("ma_gd").isNull()).collect())
+
+
+def test_one_call_finds_the_first_rows_of_many_keys():
+    """Later batches may hold earlier rows."""
+    batches = [pa.RecordBatch.from_pydict({"key": keys, "at": at}) for keys, at in ((["a", "b", "a"], [5, 6, 4]), (["b", "c", "a"], [2, 3, 9]))]
+    rows = pa.Table.from_batches(_first_rows(["key"], ["at"])(iter(batches))).to_pylist()
+    assert sorted((r["key"], r["at"]) for r in rows) == [("a", 4), ("b", 2), ("c", 3)]
