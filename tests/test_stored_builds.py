@@ -58,3 +58,19 @@ def test_a_full_build_keeps_stored_issuers_and_their_ids(spark, small_dir, tmp_p
     assert len(used) > 3 and all(r["issuer_id"] == ids.get(r["issuer"]) for r in used)
     assert stored["master_merchant_lookup"].count() == m.masters.count() and stored["silver_fact"].count() == m.bronze_lines.count()
     assert {r["issuer_id"] for r in m.silver.select("issuer_id").distinct().collect()}.isdisjoint(ids.values())
+
+
+def test_a_load_reads_its_lines_twice_at_most(spark, tmp_path):
+    """Once to list the files and once to type the lines; sorting reads what was stored."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    made_up = spark.createDataFrame([(str(i), f"{i % 3}.xlsx", "1/2/2024 3:04:05", "d") for i in range(30)], "stt string, source_file string, thoi_gian_thanh_toan string, day string")
+    assert publish.append_bronze_batches(spark, str(tmp_path), made_up.mapInArrow(counted, made_up.schema), "day") == 1
+    assert read.value <= 60
+    stored = publish.stored_bronze(spark, str(tmp_path)).orderBy("id").collect()
+    assert [r["id"] for r in stored] == list(range(1, 31)) and stored[0]["thoi_gian_thanh_toan"] == dt.datetime(2024, 2, 1, 3, 4, 5)
