@@ -152,3 +152,15 @@ def test_build_keeps_every_line_when_copies_and_one_phone_dominate(spark):
     assert silver.filter(F.col("user_id").isNull()).count() == 0
     assert silver.filter(F.col("ma_gd") == 100000000001).select("user_id").distinct().count() == 1
     assert silver.filter(F.col("so_dien_thoai") == "0902").select("user_id").distinct().count() == 1
+
+
+def test_some_columns_of_the_facts_need_no_stored_fact(spark):
+    rows = [{"ten_merchant": "M1", "ma_ten_terminal": f"10000000000{i % 2}_T1 - Q", "don_vi_tt": "B1", "so_dien_thoai": f"090{i}"} for i in range(4)]
+    rows += [{"thoi_gian_thanh_toan": "01/01/2006 10:00:00"}, {"thoi_gian_thanh_toan": None}]
+    m = model(spark, rows)
+    keys, days = m.silver_columns(*S.SILVER_KEYS), m.gold_columns("merchant_id", "payment_date")
+    assert "silver" not in m.__dict__ and keys.columns == S.SILVER_KEYS
+    for narrow, whole in ((keys, m.silver), (days, m.gold)):
+        assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.select(*narrow.columns).collect()))
+    assert keys.count() == 6 and days.count() == 4
+    assert m.gold_columns("merchant_id").count() == 4
