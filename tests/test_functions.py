@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from qrmart.functions.cells import nan_to_null, parse_day_first_time, strip_float_suffix, to_decimal, to_whole
+from qrmart.functions.cells import clean_cell, nan_to_null, parse_day_first_time, strip_float_suffix, to_decimal, to_whole
 from qrmart.functions.labels import mcc_code, mcc_name, is_mcc_label, terminal_mid, terminal_name, terminal_tid
 from qrmart.functions.phones import OLD_TO_NEW_PREFIX, migrate_phone, normalise_phone
 from qrmart.schemas import AMOUNT_TYPE
@@ -23,6 +23,13 @@ def test_strip_float_suffix(spark):
         "123", "1.00", "Shop 2", None, "", "x.0"]
 
 
+def test_a_cell_is_emptied_before_its_suffix_goes(spark):
+    cells = ["", "-", ".0", "7.0", "-.0", "nan", None]
+    assert one_column(spark, cells, clean_cell) == [None, "-", "", "7", "-", "nan", None]
+    assert one_column(spark, cells, lambda c: clean_cell(c, ["-", "nan"])) == ["", None, "", "7", "-", None, None]
+    assert one_column(spark, cells, lambda c: clean_cell(c, [])) == ["", "-", "", "7", "-", "nan", None]
+
+
 def test_nan_is_null_only_when_exact(spark):
     assert one_column(spark, ["nan", "NaN", "", "nan "], nan_to_null) == [None, "NaN", "", "nan "]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from qrmart import jobs
 from qrmart import schemas as S
-from qrmart.plans import publish
+from qrmart.plans import bronze, publish
 from qrmart.plans.ingest import ingest_exports
 from qrmart.sources.exports import csv_rows
 from qrmart.sources.tables import write_table
@@ -74,3 +74,9 @@ def test_a_load_reads_its_lines_twice_at_most(spark, tmp_path):
     assert read.value <= 60
     stored = publish.stored_bronze(spark, str(tmp_path)).orderBy("id").collect()
     assert [r["id"] for r in stored] == list(range(1, 31)) and stored[0]["thoi_gian_thanh_toan"] == dt.datetime(2024, 2, 1, 3, 4, 5)
+
+
+def test_only_rejected_lines_keep_the_text_of_their_numbers(spark):
+    made_up = spark.createDataFrame([("1", "5.0", "a"), ("2", "6.0", "x" * 13)], "stt string, so_tien_tip string, ma_gd string")
+    checked = bronze.checked_typed_lines(made_up).orderBy("stt").collect()
+    assert [(r["_fits"], r["_text_so_tien_tip"], r[bronze.REASONS]) for r in checked] == [(True, None, []), (False, "6", ["too_long:ma_gd"])]
