@@ -80,3 +80,16 @@ def test_only_rejected_lines_keep_the_text_of_their_numbers(spark):
     made_up = spark.createDataFrame([("1", "5.0", "a"), ("2", "6.0", "x" * 13)], "stt string, so_tien_tip string, ma_gd string")
     checked = bronze.checked_typed_lines(made_up).orderBy("stt").collect()
     assert [(r["_fits"], r["_text_so_tien_tip"], r[bronze.REASONS]) for r in checked] == [(True, None, []), (False, "6", ["too_long:ma_gd"])]
+
+
+def _stored(spark, name):
+    """Folders of stored intermediate tables of that name."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{spark.sparkContext.getCheckpointDir()}/qrmart-{name}-*")
+    return len(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or [])
+
+
+def test_a_full_build_stores_silver_once(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_BUILDS", {})
+    before = _stored(spark, "silver")
+    paths = publish.build_star_schema(jobs.model(spark, small_dir), str(tmp_path))
+    assert _stored(spark, "silver") == before and spark.read.parquet(paths["gold_fact"]).count() > 0
