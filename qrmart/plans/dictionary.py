@@ -28,17 +28,17 @@ def _present(field: T.StructField) -> Column:
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, missing cells and distinct values of every column; a table without rows has zeros.
 
-    Each table is read once.  Its cells are counted by column and value, with
-    partial counts where they are read, so a value that fills a column is one
-    row by the time it is shuffled; the second step counts the values.  In text
+    Each column is read once, by tasks of its own, so that no task holds the
+    values of more than one.  Its cells are counted by value, with partial
+    counts where they are read, so a value that fills a column is one row by
+    the time it is shuffled; the second step counts the values.  In text
     columns, empty cells and `nan` are missing.
     """
     cells, columns = [], []
     for name, df in tables.items():
-        fields = df.schema.fields
-        row = [F.struct(F.lit(i).alias("column_position"), _present(f).alias("value")) for i, f in enumerate(fields, 1)]
-        cells.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*row))))
-        columns += [(name, f.name, i) for i, f in enumerate(fields, 1)]
+        for i, f in enumerate(df.schema.fields, 1):
+            cells.append(df.select(F.lit(name).alias("table_name"), F.lit(i).alias("column_position"), _present(f).alias("value")))
+            columns.append((name, f.name, i))
     place = ["table_name", "column_position"]
     values = reduce(DataFrame.unionByName, cells).groupBy(*place, "value").agg(F.count(F.lit(1)).alias("cells"))
     figures = values.groupBy(*place).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,14 @@ def test_profile_of_declared_tables(spark, tmp_path):
     assert spark.table("profiled.words").count() == 7
 
 
+def test_profile_reads_each_column_by_itself(spark, tmp_path):
+    """A task that read whole rows would hold the distinct values of all columns at once."""
+    spark.createDataFrame([("a", 1, 2.5)], "word string, number int, amount double").write.parquet(f"{tmp_path}/rows")
+    profile = profile_tables({"rows": spark.read.parquet(f"{tmp_path}/rows")})
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", profile._jdf.queryExecution().executedPlan().toString())
+    assert sorted(set(scans)) == ["amount:double", "number:int", "word:string"]
+
+
 def test_every_load_run_has_its_totals(spark, tmp_path):
     long = "1" * 20  # too long for a transaction id
     rows = [("u.xlsx", "1", None), ("a.xlsx", "1", "1"), ("a.xlsx", long, "1"), ("b.xlsx", long, "1"), ("c.xlsx", "1", "2"), ("c.xlsx", "1", "2")]
